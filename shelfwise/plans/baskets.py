@@ -115,3 +115,27 @@ def named_basket_itemset_batch(spark: SparkSession, tables: str,
     lines = named_basket_lines(load_table(spark, tables, "order_item"), load_table(spark, tables, "product"))
     baskets = bk.build_baskets(lines, "order_id", "item")
     return mine(baskets, min_support).itemsets
+
+
+# Reference SQL (DuckDB) for the baskets and the also-bought lists.
+
+ORDER_BASKETS_SQL = """
+SELECT order_id, items, CAST(len(items) AS INTEGER) AS n_items FROM (
+  SELECT order_id,
+         list_sort(list_distinct(coalesce(list(product_id) FILTER (WHERE product_id IS NOT NULL), []))) AS items
+  FROM order_item GROUP BY order_id)
+"""
+
+ALSO_BOUGHT_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, product_id FROM order_item WHERE product_id IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM order_item),
+pairs AS (
+  SELECT a.product_id AS item, b.product_id AS partner FROM lines a JOIN lines b
+    ON a.order_id = b.order_id AND a.product_id <> b.product_id
+  GROUP BY 1, 2 HAVING count(*) >= (SELECT ceil(0.001 * n) FROM n))
+SELECT [p.product_id] AS items,
+       coalesce(list_sort(list(pairs.partner) FILTER (WHERE pairs.partner IS NOT NULL)), []) AS prediction
+FROM product p LEFT JOIN pairs ON pairs.item = p.product_id
+WHERE p.product_id IS NOT NULL
+GROUP BY p.product_id
+"""

@@ -117,3 +117,28 @@ def price_range_report_document(spark: SparkSession, tables: str) -> DataFrame:
 def approx_category_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate price quartiles and 95th percentile per category."""
     return pricing.approximate_quantiles(_lines(spark, tables))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the jobs above.
+
+PRICED_CATEGORY_LINES_SQL = """
+SELECT o.product_id, CAST(o.unit_price AS DECIMAL(18,3)) AS unit_price, p.primary_product_category_id AS category
+FROM order_item o JOIN product p ON p.product_id = o.product_id
+WHERE p.primary_product_category_id IS NOT NULL AND p.primary_product_category_id <> 'NULL'
+  AND o.unit_price IS NOT NULL AND o.unit_price <> 0
+"""
+
+DISTINCT_CATEGORIES_SQL = """
+SELECT DISTINCT primary_product_category_id AS category FROM product
+WHERE primary_product_category_id IS NOT NULL AND primary_product_category_id <> 'NULL'
+"""
+
+CATEGORY_TRANSACTION_COUNTS_SQL = """
+SELECT category, CAST(count(*) AS BIGINT) AS transactions FROM (""" + PRICED_CATEGORY_LINES_SQL + """)
+GROUP BY category
+"""
+
+CATEGORY_PRICE_EXTENT_SQL = """
+SELECT category, min(unit_price) AS min_price, max(unit_price) AS max_price FROM (""" + PRICED_CATEGORY_LINES_SQL + """)
+GROUP BY category
+"""
