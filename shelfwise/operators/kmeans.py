@@ -27,8 +27,11 @@ row weight (bigint).  Group key columns are passed as ``keys``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +131,12 @@ def _round(values: DataFrame, centres: DataFrame, keys: Sequence[str], dims: int
 
 def lloyd(values: DataFrame, seeds: DataFrame, keys: Sequence[str], dims: int,
           max_rounds: int) -> DataFrame:
+    """Lloyd rounds from given seeds (``keys..., centre``), clusters numbered."""
+    return cut_lineage(number_clusters(_lloyd_rounds(values, seeds, keys, dims, max_rounds), keys))
+
+
+def _lloyd_rounds(values: DataFrame, seeds: DataFrame, keys: Sequence[str], dims: int,
+                  max_rounds: int) -> DataFrame:
     """Run Lloyd rounds for all groups until no centre moves or ``max_rounds``.
 
     ``seeds`` holds ``keys..., centre``.  Returns one row per final cluster:
@@ -160,7 +169,7 @@ def lloyd(values: DataFrame, seeds: DataFrame, keys: Sequence[str], dims: int,
         centres = result.select(*keys, "centre")
     if result is None:
         raise ValueError("max_rounds must be at least 1")
-    final = cut_lineage(number_clusters(result.drop("moved"), keys))
+    final = cut_lineage(result.drop("moved"))
     result.unpersist()
     return final
 
@@ -176,33 +185,148 @@ def number_clusters(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
     return clusters.withColumn("cluster", (F.row_number().over(order) - 1).cast("int"))
 
 
+# Groups with at most this many distinct vectors are clustered inside one task.
+LOCAL_LIMIT = 500_000
+
+
+def _sq_np(f, c):
+    """Squared distances from the rows of ``f`` to ``c``, summed in dimension order."""
+    acc = (f[:, 0] - c[0]) * (f[:, 0] - c[0])
+    for i in range(1, f.shape[1]):
+        acc = acc + (f[:, i] - c[i]) * (f[:, i] - c[i])
+    return acc
+
+
+def _lexsort_rows(a):
+    import numpy as np
+
+    return np.lexsort(a.T[::-1]) if len(a) else np.arange(0)
+
+
+def solve_group(f, w, ks: Sequence[int], max_rounds: int):
+    """The same seeding and rounds as the distributed path, for one group in memory.
+
+    ``f`` holds distinct vectors (n x dims), ``w`` their weights.  Yields
+    ``(k, used, centre, weight, fmin, fmax)`` per final cluster for each k.
+    Sums of integer-valued weights and features are exact, so the result is
+    identical to the distributed rounds.
+    """
+    import numpy as np
+
+    order = _lexsort_rows(f)
+    f, w = f[order], w[order]
+    kmax = max(ks)
+    seeds = [0]
+    mind = _sq_np(f, f[0])
+    while len(seeds) < kmax:
+        j = int(np.argmax(mind))
+        if not mind[j] > 0:
+            break
+        seeds.append(j)
+        mind = np.minimum(mind, _sq_np(f, f[j]))
+    for k in ks:
+        centres = f[seeds[:k]]
+        for _ in range(max_rounds):
+            used = centres[_lexsort_rows(centres)]
+            label = np.argmin(np.stack([_sq_np(f, c) for c in used], axis=1), axis=1)
+            present = np.unique(label)
+            weight = np.zeros(len(used), dtype=np.int64)
+            np.add.at(weight, label, w)
+            sums = np.stack([np.bincount(label, weights=f[:, i] * w, minlength=len(used))
+                             for i in range(f.shape[1])], axis=1)
+            means = sums[present] / weight[present][:, None].astype(np.float64)
+            if not np.any(means != used[present]):
+                break
+            centres = means
+        for slot, cid in enumerate(present):
+            members = f[label == cid]
+            yield (k, used[cid].tolist(), means[slot].tolist(), int(weight[cid]),
+                   members.min(axis=0).tolist(), members.max(axis=0).tolist())
+
+
+def _fit_local(values: DataFrame, keys: list[str], dims: int, max_rounds: int) -> DataFrame:
+    """Cluster each (small) group in one task with ``applyInPandas``."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+
+    # Ship this module's code with the task, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    key_fields = [values.schema[k] for k in keys]
+    schema = StructType(key_fields + [
+        StructField("k", IntegerType()), StructField("used", ArrayType(DoubleType())),
+        StructField("centre", ArrayType(DoubleType())), StructField("weight", LongType()),
+        StructField("fmin", ArrayType(DoubleType())), StructField("fmax", ArrayType(DoubleType()))])
+    names = [fld.name for fld in schema.fields]
+
+    def solve(key, pdf):
+        f = np.stack([pdf[f"f{i}"].to_numpy(dtype=np.float64) for i in range(dims)], axis=1)
+        w = pdf["w"].to_numpy(dtype=np.int64)
+        ks = sorted({int(x) for x in pdf["_ks"].iloc[0]})
+        rows = [(*key, *r) for r in solve_group(f, w, ks, max_rounds)]
+        return pd.DataFrame(rows, columns=names)
+
+    flat = values.select(*keys, *[F.col("f")[i].alias(f"f{i}") for i in range(dims)], "w", "_ks")
+    return flat.groupBy(*keys).applyInPandas(solve, schema)
+
+
+def _fit_distributed(values: DataFrame, keys: list[str], dims: int, max_rounds: int) -> DataFrame:
+    """Cluster (large) groups with DataFrame rounds; all k of a group share each pass."""
+    max_k = int(values.agg(F.max(F.array_max("_ks"))).first()[0] or 1)
+    ks = values.select(*keys, "_ks").dropDuplicates(keys)
+    seeds = seed_farthest_first(values.drop("_ks"), keys, dims, max_k)
+    per_k = ks.select(*keys, F.explode("_ks").alias("k"))
+    swept_seeds = (seeds.join(per_k, keys).where(F.col("seed_no") < F.col("k"))
+                   .select(*keys, "k", "centre"))
+    swept_values = values.select(*keys, "f", "w", F.explode("_ks").alias("k"))
+    return _lloyd_rounds(swept_values, swept_seeds, keys + ["k"], dims, max_rounds)
+
+
+def fit(values: DataFrame, keys: Sequence[str], dims: int, max_rounds: int) -> DataFrame:
+    """Cluster every group for each k listed in its ``_ks`` column.
+
+    Groups are routed by their number of distinct vectors: those proven small
+    (at most ``LOCAL_LIMIT``) are solved inside one task each, the rest by
+    distributed rounds; both run the same rules and give the same clusters.
+    Returns ``keys..., k, cluster, used, centre, weight, fmin, fmax``.
+    """
+    keys = list(keys)
+    sizes = cut_lineage(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    groups = sizes.count()
+    large = sizes.where(F.col("_n") > LOCAL_LIMIT).select(*keys)
+    small = sizes.where(F.col("_n") <= LOCAL_LIMIT).select(*keys)
+    parts = [_fit_local(join_small(values, small, keys, "left_semi", rows=groups), keys, dims, max_rounds)]
+    if large.count() > 0:
+        parts.append(_fit_distributed(join_small(values, large, keys, "left_semi", rows=groups),
+                                      keys, dims, max_rounds))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return cut_lineage(number_clusters(out, keys + ["k"]))
+
+
 def kmeans(values: DataFrame, keys: Sequence[str], dims: int, k: int | DataFrame,
            max_rounds: int) -> DataFrame:
     """Seed farthest-first and run Lloyd rounds; ``k`` is an int or a table of
-    ``keys..., k`` giving each group its own number of clusters."""
+    ``keys..., k`` giving each group its own number of clusters (groups
+    missing from the table are left out)."""
     keys = list(keys)
     if isinstance(k, int):
-        seeds = seed_farthest_first(values, keys, dims, k)
+        tagged = values.withColumn("_ks", F.array(F.lit(int(k))))
     else:
-        max_k = k.agg(F.max("k")).first()[0] or 1
-        seeds = seed_farthest_first(values, keys, dims, int(max_k))
-        seeds = seeds.join(k, keys).where(F.col("seed_no") < F.col("k")).drop("k")
-    return lloyd(values, seeds, keys, dims, max_rounds)
+        per_group = k.select(*keys, F.array(F.col("k").cast("int")).alias("_ks"))
+        tagged = join_small(values, per_group, keys)
+    return fit(tagged, keys, dims, max_rounds).drop("k")
 
 
 def kmeans_sweep(values: DataFrame, keys: Sequence[str], dims: int, ks: Sequence[int],
                  max_rounds: int) -> DataFrame:
-    """Fit every k in ``ks`` for every group in the same rounds.
+    """Fit every k in ``ks`` for every group; the result carries ``k``.
 
-    Seeds are computed once up to the largest k; the group key is extended
-    by ``k`` so that all candidate clusterings share each pass.
+    Seeds are computed once up to the largest k and shared as prefixes.
     """
-    keys = list(keys)
-    seeds = seed_farthest_first(values, keys, dims, max(ks))
-    k_values = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
-    swept_seeds = seeds.select("*", k_values).where(F.col("seed_no") < F.col("k")).drop("seed_no")
-    swept_values = values.select("*", k_values)
-    return lloyd(swept_values, swept_seeds, keys + ["k"], dims, max_rounds)
+    tagged = values.withColumn("_ks", F.array(*[F.lit(int(x)) for x in ks]))
+    return fit(tagged, keys, dims, max_rounds)
 
 
 def assign(df: DataFrame, clusters: DataFrame, keys: Sequence[str], dims: int,
