@@ -88,19 +88,22 @@ def metrics(scored: DataFrame, label: str = LABEL) -> DataFrame:
 def month_correlation(history: DataFrame, months: Sequence[str] = MONTHS, label: str = LABEL) -> DataFrame:
     """``month, rows, corr``: Pearson correlation of each period with the label.
 
-    One pass computes every period's count and correlation; ``corr`` skips rows
-    where either side is null.  A constant column gives null, not NaN.
+    One pass computes every period's count and correlation over the rows where
+    neither side is null.  The correlation is the population covariance over
+    the product of population deviations (the same value ``corr`` gives), with
+    the division guarded, so a constant column gives null instead of failing.
     """
     y = F.col(label).cast("double")
     aggs = []
     for m in months:
         x = F.col(m).cast("double")
         both = x.isNotNull() & y.isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"{m}__n"), F.corr(x, y).alias(f"{m}__r")]
+        spread = F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))
+        aggs += [F.count(F.when(both, 1)).alias(f"{m}__n"),
+                 F.try_divide(F.covar_pop(x, y), F.when(spread > 0, spread)).alias(f"{m}__r")]
     wide = history.agg(*aggs)
     rows = F.explode(F.array(*[
-        F.struct(F.lit(m).alias("month"), F.col(f"{m}__n").alias("rows"),
-                 F.when(F.isnan(F.col(f"{m}__r")), None).otherwise(F.col(f"{m}__r")).alias("corr"))
+        F.struct(F.lit(m).alias("month"), F.col(f"{m}__n").alias("rows"), F.col(f"{m}__r").alias("corr"))
         for m in months]))
     return wide.select(rows.alias("r")).select("r.month", "r.rows", "r.corr")
 
