@@ -238,13 +238,46 @@ def solve_group(f, w, ks: Sequence[int], max_rounds: int):
             if not np.any(means != used[present]):
                 break
             centres = means
+        wss, sil = _scores_np(f, w, label, present, means, weight[present])
         for slot, cid in enumerate(present):
             members = f[label == cid]
             yield (k, used[cid].tolist(), means[slot].tolist(), int(weight[cid]),
-                   members.min(axis=0).tolist(), members.max(axis=0).tolist())
+                   members.min(axis=0).tolist(), members.max(axis=0).tolist(),
+                   float(wss[slot]), float(sil[slot]))
 
 
-def _fit_local(values: DataFrame, keys: list[str], dims: int, max_rounds: int) -> DataFrame:
+def _scores_np(f, w, label, present, means, sizes):
+    """Per cluster: spread ``wss`` and the weighted sum of member silhouettes.
+
+    The same formulas as ``cluster_scores``: the mean squared distance from x
+    to a cluster with mean c, size n and spread wss is ``|x - c|^2 + wss / n``.
+    """
+    import numpy as np
+
+    slot_of = np.full(int(label.max()) + 1, -1)
+    slot_of[present] = np.arange(len(present))
+    own = slot_of[label]
+    dist = np.stack([_sq_np(f, c) for c in means], axis=1)
+    d_own = dist[np.arange(len(f)), own]
+    wss = np.bincount(own, weights=d_own * w, minlength=len(present))
+    n = sizes.astype(np.float64)
+    v = wss / n
+    n_own = n[own]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        a = n_own / (n_own - 1) * (d_own + v[own])
+        if len(present) > 1:
+            other = dist + v[None, :]
+            other[np.arange(len(f)), own] = np.inf
+            b = other.min(axis=1)
+        else:
+            b = np.full(len(f), np.nan)
+        top = np.maximum(a, b)
+        score = np.where((n_own <= 1) | np.isnan(b) | (top == 0), 0.0, (b - a) / top)
+    sil = np.bincount(own, weights=score * w, minlength=len(present))
+    return wss, sil
+
+
+def _fit_local(values: DataFrame, keys: list[str], dims: int, max_rounds: int, groups: int) -> DataFrame:
     """Cluster each (small) group in one task with ``applyInPandas``."""
     import numpy as np
     import pandas as pd
@@ -256,7 +289,8 @@ def _fit_local(values: DataFrame, keys: list[str], dims: int, max_rounds: int) -
     schema = StructType(key_fields + [
         StructField("k", IntegerType()), StructField("used", ArrayType(DoubleType())),
         StructField("centre", ArrayType(DoubleType())), StructField("weight", LongType()),
-        StructField("fmin", ArrayType(DoubleType())), StructField("fmax", ArrayType(DoubleType()))])
+        StructField("fmin", ArrayType(DoubleType())), StructField("fmax", ArrayType(DoubleType())),
+        StructField("wss", DoubleType()), StructField("sil_sum", DoubleType())])
     names = [fld.name for fld in schema.fields]
 
     def solve(key, pdf):
@@ -267,10 +301,23 @@ def _fit_local(values: DataFrame, keys: list[str], dims: int, max_rounds: int) -
         return pd.DataFrame(rows, columns=names)
 
     flat = values.select(*keys, *[F.col("f")[i].alias(f"f{i}") for i in range(dims)], "w", "_ks")
-    return flat.groupBy(*keys).applyInPandas(solve, schema)
+    # A fixed partition count keeps adaptive execution from merging the few,
+    # small-in-bytes but CPU-heavy groups into one task; the grouping below
+    # reuses this hash partitioning without another shuffle.
+    spread = flat.repartition(max(1, min(groups, _solver_slots(values))), *keys)
+    return spread.groupBy(*keys).applyInPandas(solve, schema)
 
 
-def _fit_distributed(values: DataFrame, keys: list[str], dims: int, max_rounds: int) -> DataFrame:
+def _solver_slots(df: DataFrame) -> int:
+    """Tasks for the in-task solver: one wave over the cluster's cores, at least
+    the configured shuffle partitions."""
+    spark = df.sparkSession
+    return max(int(spark.sparkContext.defaultParallelism),
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _fit_distributed(values: DataFrame, keys: list[str], dims: int, max_rounds: int,
+                     scores: bool) -> DataFrame:
     """Cluster (large) groups with DataFrame rounds; all k of a group share each pass."""
     max_k = int(values.agg(F.max(F.array_max("_ks"))).first()[0] or 1)
     ks = values.select(*keys, "_ks").dropDuplicates(keys)
@@ -279,26 +326,37 @@ def _fit_distributed(values: DataFrame, keys: list[str], dims: int, max_rounds:
     swept_seeds = (seeds.join(per_k, keys).where(F.col("seed_no") < F.col("k"))
                    .select(*keys, "k", "centre"))
     swept_values = values.select(*keys, "f", "w", F.explode("_ks").alias("k"))
-    return _lloyd_rounds(swept_values, swept_seeds, keys + ["k"], dims, max_rounds)
+    clusters = _lloyd_rounds(swept_values, swept_seeds, keys + ["k"], dims, max_rounds)
+    if not scores:
+        return clusters.select("*", F.lit(None).cast("double").alias("wss"),
+                               F.lit(None).cast("double").alias("sil_sum"))
+    numbered = cut_lineage(number_clusters(clusters, keys + ["k"]))
+    return cluster_scores(swept_values, numbered, keys + ["k"], dims).drop("cluster")
 
 
-def fit(values: DataFrame, keys: Sequence[str], dims: int, max_rounds: int) -> DataFrame:
+def fit(values: DataFrame, keys: Sequence[str], dims: int, max_rounds: int, scores: bool = True) -> DataFrame:
     """Cluster every group for each k listed in its ``_ks`` column.
 
     Groups are routed by their number of distinct vectors: those proven small
     (at most ``LOCAL_LIMIT``) are solved inside one task each, the rest by
     distributed rounds; both run the same rules and give the same clusters.
-    Returns ``keys..., k, cluster, used, centre, weight, fmin, fmax``.
+    Returns ``keys..., k, cluster, used, centre, weight, fmin, fmax, wss,
+    sil_sum``: besides its bounds, each cluster carries its spread (weighted
+    sum of squared distances to its mean) and the weighted sum of its
+    members' silhouettes, from which ``group_scores`` derives elbow and
+    silhouette curves without another pass over the rows.  With ``scores``
+    off, groups clustered by distributed rounds skip those passes and carry
+    nulls there.
     """
     keys = list(keys)
     sizes = cut_lineage(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
     groups = sizes.count()
     large = sizes.where(F.col("_n") > LOCAL_LIMIT).select(*keys)
     small = sizes.where(F.col("_n") <= LOCAL_LIMIT).select(*keys)
-    parts = [_fit_local(join_small(values, small, keys, "left_semi", rows=groups), keys, dims, max_rounds)]
+    parts = [_fit_local(join_small(values, small, keys, "left_semi", rows=groups), keys, dims, max_rounds, groups)]
     if large.count() > 0:
         parts.append(_fit_distributed(join_small(values, large, keys, "left_semi", rows=groups),
-                                      keys, dims, max_rounds))
+                                      keys, dims, max_rounds, scores))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -316,7 +374,7 @@ def kmeans(values: DataFrame, keys: Sequence[str], dims: int, k: int | DataFrame
     else:
         per_group = k.select(*keys, F.array(F.col("k").cast("int")).alias("_ks"))
         tagged = join_small(values, per_group, keys)
-    return fit(tagged, keys, dims, max_rounds).drop("k")
+    return fit(tagged, keys, dims, max_rounds, scores=False).drop("k")
 
 
 def kmeans_sweep(values: DataFrame, keys: Sequence[str], dims: int, ks: Sequence[int],
@@ -358,6 +416,44 @@ def cluster_spread(values: DataFrame, clusters: DataFrame, keys: Sequence[str],
     return clusters.join(spread, keys + ["cluster"], "left").fillna(0.0, subset=["wss"])
 
 
+def cluster_scores(values: DataFrame, clusters: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
+    """``clusters`` with ``wss`` and ``sil_sum`` (the weighted sum of member
+    silhouettes) per cluster, computed with DataFrame passes over ``values``.
+
+    Each value carries one array of the group's cluster statistics; its own
+    cluster and the nearest other one are found in two array functions.
+    """
+    keys = list(keys)
+    stats = cluster_spread(values, clusters, keys, dims)
+    members = assign(values, clusters, keys, dims)
+    arr = stats.groupBy(*keys).agg(F.collect_list(F.struct(
+        F.col("cluster").alias("k"), F.col("centre").alias("c"),
+        F.col("weight").cast("double").alias("n"),
+        (F.col("wss") / F.col("weight")).alias("v"))).alias("_stats"))
+    dist = squared_distance_sql("f", "s.c", dims)
+    scored = join_small(members, arr, keys).select(
+        *keys, "cluster", "w", "f",
+        F.expr("filter(_stats, s -> s.k = cluster)[0]").alias("own"),
+        F.expr(f"array_min(transform(filter(_stats, s -> s.k != cluster), s -> {dist} + s.v))").alias("b"))
+    own_dist = squared_distance_sql("f", "own.c", dims)
+    a = F.expr(f"own.n / (own.n - 1) * ({own_dist} + own.v)")
+    b = F.col("b")
+    score = (F.when((F.col("own.n") <= 1) | b.isNull(), F.lit(0.0))
+             .when(F.greatest(a, b) == 0, F.lit(0.0))
+             .otherwise((b - a) / F.greatest(a, b)))
+    sums = scored.groupBy(*keys, "cluster").agg(F.sum(score * F.col("w")).alias("sil_sum"))
+    return stats.join(sums, keys + ["cluster"], "left").fillna(0.0, subset=["sil_sum"])
+
+
+def group_scores(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., clusters, wss, silhouette`` per group from a scored cluster table."""
+    keys = list(keys)
+    return clusters.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("clusters"),
+        F.sum("wss").alias("wss"),
+        (F.sum("sil_sum") / F.sum("weight")).alias("silhouette"))
+
+
 def silhouette(values: DataFrame, clusters: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
     """Mean silhouette per group on squared Euclidean distance, without pairs.
 

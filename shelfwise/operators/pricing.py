@@ -173,8 +173,7 @@ def silhouette_by_k(lines: DataFrame, ks: Sequence[int] = SWEEP_KS, max_rounds:
     values = compressed_prices(lines).persist()
     try:
         clusters = km.kmeans_sweep(values, ["category"], 1, ks, max_rounds)
-        swept = values.select("*", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
-        scores = km.silhouette(swept, clusters, ["category", "k"], 1)
+        scores = km.group_scores(clusters, ["category", "k"])
         return scores.select("category", F.col("k").cast("int"), "clusters", "silhouette")
     finally:
         values.unpersist()
@@ -185,11 +184,10 @@ def elbow_by_k(lines: DataFrame, ks: Sequence[int] = SWEEP_KS, max_rounds: int =
     values = compressed_prices(lines).persist()
     try:
         clusters = km.kmeans_sweep(values, ["category"], 1, ks, max_rounds)
-        swept = values.select("*", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
-        spread = km.cluster_spread(swept, clusters, ["category", "k"], 1)
-        return spread.groupBy("category", "k").agg(
-            (F.sum("wss") / F.lit(1_000_000.0)).alias("wssse")
-        ).select("category", F.col("k").cast("int"), "wssse")
+        spread = km.group_scores(clusters, ["category", "k"])
+        # prices are clustered in thousandths; the curve is stated in price units
+        return spread.select("category", F.col("k").cast("int"),
+                             (F.col("wss") / F.lit(1_000_000.0)).alias("wssse"))
     finally:
         values.unpersist()
 

@@ -73,7 +73,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor costs one round, not the whole history.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing the checkpoint files is a second job over the same plan; caching
+    # first lets it read the rows the counting job produced instead of
+    # computing them again.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

@@ -98,9 +98,13 @@ def test_price_clusters_match_row_by_row_version(spark, data_root):
         assert sorted(got[cat]) == expected, cat
 
 
-def test_silhouette_matches_pairwise_definition(spark):
+@pytest.mark.parametrize("in_task", [True, False], ids=["in_task", "distributed"])
+def test_silhouette_matches_pairwise_definition(spark, monkeypatch, in_task):
     import random
 
+    if not in_task:
+        monkeypatch.setattr(km, "LOCAL_LIMIT", 0)
+
     rnd = random.Random(7)
     prices = [rnd.choice([5, 7, 8, 20, 21, 40, 41, 42, 90, 100, 100]) for _ in range(60)]
     lines = _lines(spark, {"A": prices})
@@ -141,7 +145,15 @@ def test_distributed_rounds_match_in_task_solver(spark, monkeypatch):
     rows = [(g, rnd.randint(0, 40) * 250, rnd.randint(0, 3)) for g in ("x", "y") for _ in range(200)]
     df = spark.createDataFrame(rows, "g string, a long, b long")
     values = km.compress(df, ["g"], ["a", "b"]).persist()
-    local = sorted(tuple(r) for r in km.kmeans_sweep(values, ["g"], 2, (2, 3, 5), 10).collect())
+    exact = ["g", "k", "cluster", "used", "centre", "weight", "fmin", "fmax"]
+
+    def run():
+        rows = km.kmeans_sweep(values, ["g"], 2, (2, 3, 5), 10).select(*exact, "wss", "sil_sum").collect()
+        return sorted((tuple(r[:len(exact)]), r.wss, r.sil_sum) for r in rows)
+
+    local = run()
     monkeypatch.setattr(km, "LOCAL_LIMIT", 0)
-    spread = sorted(tuple(r) for r in km.kmeans_sweep(values, ["g"], 2, (2, 3, 5), 10).collect())
-    assert local == spread
+    spread = run()
+    assert [r[0] for r in local] == [r[0] for r in spread]
+    # spreads and silhouette sums are float sums taken in different orders
+    assert [r[1:] for r in local] == [pytest.approx(r[1:], rel=1e-9, abs=1e-9) for r in spread]
