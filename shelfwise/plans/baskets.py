@@ -139,3 +139,12 @@ FROM product p LEFT JOIN pairs ON pairs.item = p.product_id
 WHERE p.product_id IS NOT NULL
 GROUP BY p.product_id
 """
+
+RECOMMENDATION_PAIRS_SQL = """
+SELECT items[1] AS product_id, unnest(prediction) AS recommended_product_id
+FROM (""" + ALSO_BOUGHT_SQL + """)
+"""
+
+PRODUCTS_WITH_RECOMMENDATIONS_SQL = """
+SELECT items, prediction FROM (""" + ALSO_BOUGHT_SQL + """) WHERE len(prediction) > 0
+"""

@@ -62,3 +62,14 @@ def ols_rmse(spark: SparkSession, tables: str) -> float:
     model = lv.fit(rows, reg=0.0, l1_ratio=0.0, max_iter=100)
     scored = lv.score(model, rows)
     return float(scored.agg(F.sqrt(F.avg(F.col("residual") ** 2))).first()[0])
+
+
+# Reference SQL (DuckDB): Pearson correlation of each period with the lifetime
+# value over the rows where both are present; null when either is constant.
+CLV_MONTH_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT 'month_{i}' AS month,
+       count(*) FILTER (WHERE month_{i} IS NOT NULL AND clv IS NOT NULL) AS "rows",
+       CASE WHEN var_pop(month_{i}) FILTER (WHERE clv IS NOT NULL) > 0
+             AND var_pop(clv) FILTER (WHERE month_{i} IS NOT NULL) > 0
+            THEN corr(month_{i}, clv) END AS corr
+FROM clv_history""" for i in range(1, 7))
