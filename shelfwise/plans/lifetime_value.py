@@ -73,3 +73,26 @@ CLV_MONTH_CORRELATION_SQL = "\nUNION ALL\n".join(
              AND var_pop(clv) FILTER (WHERE month_{i} IS NOT NULL) > 0
             THEN corr(month_{i}, clv) END AS corr
 FROM clv_history""" for i in range(1, 7))
+
+_MATRIX_COLUMNS = [f"month_{i}" for i in range(1, 7)] + ["clv"]
+
+
+def _matrix_sql(source: str) -> str:
+    pairs = [f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN corr({a}, {b}) END AS corr FROM {source}"""
+             for a in _MATRIX_COLUMNS for b in _MATRIX_COLUMNS]
+    return "\nUNION ALL\n".join(pairs)
+
+
+_COMPLETE_ROWS = ("SELECT * FROM clv_history WHERE "
+                  + " AND ".join(f"{c} IS NOT NULL" for c in _MATRIX_COLUMNS))
+
+# Reference SQL (DuckDB): Pearson matrix over the rows with every column present.
+CLV_CORRELATION_MATRIX_SQL = f"WITH complete AS ({_COMPLETE_ROWS})\n" + _matrix_sql("complete")
+
+# Reference SQL (DuckDB): Spearman matrix, the Pearson matrix of average ranks.
+CLV_SPEARMAN_MATRIX_SQL = (
+    f"WITH complete AS ({_COMPLETE_ROWS}),\nranked AS (SELECT "
+    + ", ".join(f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS {c}"
+                for c in _MATRIX_COLUMNS)
+    + " FROM complete)\n" + _matrix_sql("ranked"))
