@@ -72,3 +72,18 @@ def price_range_request_stream(spark: SparkSession, tables: str) -> DataFrame:
         return spark.read.schema("topic string, key string, value string").parquet(f"{base}/replies")
     except Exception:
         return spark.createDataFrame([], "topic string, key string, value string")
+
+
+# Reference SQL (DuckDB): well-formed requests are JSON objects whose three
+# fields are all JSON strings.
+VALID_RANGE_REQUESTS_SQL = """
+SELECT "partition", "offset",
+       json_extract_string(value, '$.category') AS category,
+       json_extract_string(value, '$."reply-topic"') AS reply_topic,
+       json_extract_string(value, '$."correlation-id"') AS correlation_id
+FROM range_requests
+WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+  AND json_type(value, '$.category') = 'VARCHAR'
+  AND json_type(value, '$."reply-topic"') = 'VARCHAR'
+  AND json_type(value, '$."correlation-id"') = 'VARCHAR'
+"""
