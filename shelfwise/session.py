@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count of a side that a join may broadcast after counting it.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size in bytes of a broadcast side (rows times estimated row width).
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 
 def build_session(master: str | None = None, app_name: str = "shelfwise",
@@ -83,17 +85,39 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def estimated_row_bytes(schema: T.DataType) -> int:
+    """A generous estimate of the in-memory width of one row of ``schema``.
+
+    Strings count 48 bytes and arrays and maps eight elements, so that text
+    ids and the short per-group arrays of the jobs are not underestimated.
+    """
+    if isinstance(schema, T.StructType):
+        return 8 + sum(estimated_row_bytes(f.dataType) for f in schema.fields)
+    if isinstance(schema, T.ArrayType):
+        return 16 + 8 * estimated_row_bytes(schema.elementType)
+    if isinstance(schema, T.MapType):
+        return 16 + 8 * (estimated_row_bytes(schema.keyType) + estimated_row_bytes(schema.valueType))
+    if isinstance(schema, (T.StringType, T.BinaryType, T.VariantType)):
+        return 48
+    if isinstance(schema, T.DecimalType):
+        return 16
+    return 8
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
+               max_rows: int = BROADCAST_ROW_LIMIT, rows: int | None = None,
+               max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only when it is proven small.
 
     The small side is counted first (callers that already know its row count
-    pass ``rows``); above ``max_rows`` the join is left to the planner, which
-    shuffles both sides and splits skewed partitions under AQE.
+    pass ``rows``); it is broadcast when both its row count and its estimated
+    size (rows times ``estimated_row_bytes``) are within the limits.
+    Otherwise the join is left to the planner, which shuffles both sides and
+    splits skewed partitions under AQE.
     """
     if rows is None:
         rows = small.count()
-    if rows <= max_rows:
+    if rows <= max_rows and rows * estimated_row_bytes(small.schema) <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

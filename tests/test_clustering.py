@@ -157,3 +157,21 @@ def test_distributed_rounds_match_in_task_solver(spark, monkeypatch):
     assert [r[0] for r in local] == [r[0] for r in spread]
     # spreads and silhouette sums are float sums taken in different orders
     assert [r[1:] for r in local] == [pytest.approx(r[1:], rel=1e-9, abs=1e-9) for r in spread]
+
+
+def test_join_small_broadcasts_only_within_the_size_bound(spark, capsys):
+    from shelfwise.session import estimated_row_bytes, join_small
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k").withColumn("name", F.lit("x"))
+    width = estimated_row_bytes(small.schema)
+    assert width >= 8 + 8 + 48
+
+    def hinted(df):
+        df.explain(mode="extended")
+        return "strategy=broadcast" in capsys.readouterr().out
+
+    within = join_small(big, small, "k", max_bytes=10 * width)
+    beyond = join_small(big, small, "k", max_bytes=10 * width - 1)
+    assert hinted(within) and not hinted(beyond)
+    assert sorted(r.k for r in beyond.collect()) == sorted(r.k for r in within.collect()) == list(range(10))
