@@ -47,6 +47,7 @@ def with_date_rank(history: DataFrame) -> DataFrame:
     """Adds ``date_rank`` computed over the given rows."""
     index = offer_date_index(history).select("label", "date_rank")
     labelled = history.withColumn("label", date_label(F.col("offerdate")))
+    # one row per calendar day: bounded whatever the number of shoppers
     return labelled.join(F.broadcast(index), "label", "left").drop("label")
 
 
