@@ -50,16 +50,17 @@ def product_categories(product: DataFrame) -> DataFrame:
         "product_id", c.alias("category"))
 
 
-def priced_lines(order_item: DataFrame, product: DataFrame) -> DataFrame:
-    """``product_id, unit_price, category`` per priced order line, repeats kept.
+def priced_lines(order_item: DataFrame, product: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """``product_id, unit_price, category`` per priced order line, repeats kept,
+    plus any ``extra`` order-line columns.
 
-    The catalogue side is broadcast when its row count is under the limit,
-    which also keeps a best-selling product from skewing a shuffle join.
+    The catalogue side is broadcast when it is proven small, which also keeps
+    a best-selling product from skewing a shuffle join.
     """
     lines = order_item.where(F.col("unit_price").isNotNull() & (F.col("unit_price") != 0)).select(
-        "product_id", "unit_price")
+        "product_id", "unit_price", *extra)
     return join_small(lines, product_categories(product), "product_id").select(
-        "product_id", F.col("unit_price").cast(PRICE).alias("unit_price"), "category")
+        "product_id", F.col("unit_price").cast(PRICE).alias("unit_price"), "category", *extra)
 
 
 def price_thousandths(c: Column) -> Column:
@@ -67,9 +68,9 @@ def price_thousandths(c: Column) -> Column:
     return (c * 1000).cast("bigint")
 
 
-def compressed_prices(lines: DataFrame) -> DataFrame:
-    """``category, f, w``: distinct prices (in thousandths) per category and their line counts."""
-    return km.compress(lines, ["category"], [price_thousandths(F.col("unit_price"))])
+def compressed_prices(lines: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
+    """``keys..., f, w``: distinct prices (in thousandths) per group and their line counts."""
+    return km.compress(lines, list(keys), [price_thousandths(F.col("unit_price"))])
 
 
 def _describe(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,10 +93,18 @@ def category_price_clusters(lines: DataFrame, k: int | DataFrame = DEFAULT_K,
 
     ``k`` is a number or a table ``category, k``.
     """
-    values = compressed_prices(lines).persist()
+    return price_clusters_by(lines, ["category"], k, max_rounds)
+
+
+def price_clusters_by(lines: DataFrame, keys: Sequence[str], k: int | DataFrame = DEFAULT_K,
+                      max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """``category_price_clusters`` for any grouping of the lines, such as
+    category and month: one independent clustering per group."""
+    keys = list(keys)
+    values = compressed_prices(lines, keys).persist()
     try:
-        clusters = km.kmeans(values, ["category"], 1, k, max_rounds)
-        return _describe(clusters, ["category"])
+        clusters = km.kmeans(values, keys, 1, k, max_rounds)
+        return _describe(clusters, keys)
     finally:
         values.unpersist()
 
@@ -112,11 +121,11 @@ def dominant_clusters(clusters: DataFrame, keys: Sequence[str] = ("category",))
              "total_transactions")
 
 
-def price_range_report(clusters: DataFrame) -> DataFrame:
-    """The price-band report from a cluster table: one row per category."""
-    dom = dominant_clusters(clusters)
+def price_range_report(clusters: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
+    """The price-band report from a cluster table: one row per group."""
+    dom = dominant_clusters(clusters, keys)
     return dom.select(
-        "category", "min_price", "max_price",
+        *keys, "min_price", "max_price",
         F.col("transactions").cast("bigint").alias("transactions"),
         F.col("total_transactions").cast("bigint").alias("total_transactions"),
         half_even_percentage(F.col("transactions"), F.col("total_transactions")).alias("percentage"),
@@ -168,6 +177,18 @@ def assignment_preview(assigned: DataFrame, n: int = 20) -> DataFrame:
                     F.col("cluster").cast("int")))
 
 
+def monthly_band_trend(lines: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The dominant price band of each category in each calendar month (UTC)
+    of ``order_date``; lines without an order date are left out.
+
+    Each (category, month) is its own clustering, so all months are fitted
+    together in the same grouped rounds as the categories alone.
+    """
+    dated = lines.where(F.col("order_date").isNotNull()).withColumn(
+        "month", F.date_format(F.col("order_date"), "yyyy-MM"))
+    return price_range_report(price_clusters_by(dated, ["category", "month"], k), ["category", "month"])
+
+
 def silhouette_by_k(lines: DataFrame, ks: Sequence[int] = SWEEP_KS, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Mean silhouette per category and k: ``category, k, clusters, silhouette``."""
     values = compressed_prices(lines).persist()

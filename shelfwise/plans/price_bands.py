@@ -114,6 +114,14 @@ def price_range_report_document(spark: SparkSession, tables: str) -> DataFrame:
     return pricing.report_document(category_price_range_batch(spark, tables))
 
 
+def category_band_trend(spark: SparkSession, tables: str, k: int = pricing.DEFAULT_K) -> DataFrame:
+    """The dominant price band of each category per month of order date, to
+    see bands move over time."""
+    lines = pricing.priced_lines(load_table(spark, tables, "order_item"), load_table(spark, tables, "product"),
+                                 extra=["order_date"])
+    return pricing.monthly_band_trend(lines, k)
+
+
 def approx_category_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate price quartiles and 95th percentile per category."""
     return pricing.approximate_quantiles(_lines(spark, tables))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -175,3 +176,25 @@ def test_join_small_broadcasts_only_within_the_size_bound(spark, capsys):
     beyond = join_small(big, small, "k", max_bytes=10 * width - 1)
     assert hinted(within) and not hinted(beyond)
     assert sorted(r.k for r in beyond.collect()) == sorted(r.k for r in within.collect()) == list(range(10))
+
+
+def test_monthly_band_trend_matches_row_by_row_version(spark, data_root):
+    from shelfwise.sources.tables import load_table
+
+    root = f"{data_root}/sf0.001"
+    lines = pricing.priced_lines(load_table(spark, root, "order_item"), load_table(spark, root, "product"),
+                                 extra=["order_date"])
+    groups = {}
+    for r in lines.where(F.col("order_date").isNotNull()).collect():
+        month = r.order_date.astimezone(dt.timezone.utc).strftime("%Y-%m")
+        groups.setdefault((r.category, month), []).append((int(r.unit_price * 1000),))
+    got = {(r.category, r.month): r for r in pricing.monthly_band_trend(lines).collect()}
+    assert set(got) == set(groups)
+    for key, pts in groups.items():
+        labels, order, *_ = kmeans_rows(pts, 5, 20)
+        sizes = [sum(1 for lab in labels if lab == idx) for idx in range(len(order))]
+        best = max(range(len(order)), key=lambda idx: (sizes[idx], -idx))
+        members = [p[0] for p, lab in zip(pts, labels) if lab == best]
+        row = got[key]
+        assert (row.transactions, row.total_transactions) == (sizes[best], len(pts)), key
+        assert (float(row.min_price), float(row.max_price)) == (min(members) / 1000, max(members) / 1000), key
