@@ -99,6 +99,26 @@ def rating_job(spark: SparkSession, tables: str, out: str) -> None:
         f"{out}/holdout")
     rc.top_items_per_user(fitted.model).write.mode("overwrite").parquet(f"{out}/top_items")
     rc.top_users_per_item(fitted.model).write.mode("overwrite").parquet(f"{out}/top_users")
+    rc.top_items_for_users(fitted.model, rc.smallest_ids(fitted.data, "user_id")).write.mode(
+        "overwrite").parquet(f"{out}/sample_users")
+    rc.top_users_for_items(fitted.model, rc.smallest_ids(fitted.data, "item_id")).write.mode(
+        "overwrite").parquet(f"{out}/sample_items")
+    models.save_model(fitted.model, f"{out}/model", overwrite=True)
+
+
+def purchase_job(spark: SparkSession, tables: str, out: str) -> None:
+    """Quarantine bad purchase-count lines, fit on counts, report held-out
+    error, recommend products per shopper (by name) and shoppers per product,
+    save the model."""
+    recommend.rejected_purchase_count_lines(spark, tables).write.mode("overwrite").parquet(f"{out}/rejected")
+    fitted = recommend.fit_purchases(spark, tables)
+    names = fitted.index.select("user_index", "user")
+    rc.holdout_rmse(fitted.model, fitted.train, fitted.test, "count").write.mode("overwrite").parquet(
+        f"{out}/holdout")
+    rc.top_items_per_user(fitted.model).join(names, "user_index").select(
+        "user", "rank", "product", "score").write.mode("overwrite").parquet(f"{out}/top_products")
+    rc.top_users_per_item(fitted.model).join(names, "user_index").select(
+        "product", "rank", "user", "score").write.mode("overwrite").parquet(f"{out}/top_shoppers")
     models.save_model(fitted.model, f"{out}/model", overwrite=True)
 
 
@@ -117,6 +137,7 @@ JOBS = {
     "optimal_k": lambda s, a: optimal_k_job(s, a.tables, a.out, a.run_id),
     "visitor_profile": lambda s, a: visitor_profile_job(s, a.tables, a.out),
     "ratings": lambda s, a: rating_job(s, a.tables, a.out),
+    "purchases": lambda s, a: purchase_job(s, a.tables, a.out),
 }
 
 

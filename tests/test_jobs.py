@@ -69,3 +69,17 @@ def test_optimal_k_history_appends_and_latest_run_wins(spark, data_root, scratch
     assert per_run["run-1"] == per_run["run-2"] > 0
     latest = history.latest_optimal_k(spark, path).collect()
     assert {r.run_id for r in latest} == {"run-2"}
+
+
+def test_recommendation_jobs_write_lists_holdout_and_model(spark, data_root, scratch):
+    from pyspark.ml.recommendation import ALSModel
+
+    tables = f"{data_root}/sf0.001"
+    jobs.rating_job(spark, tables, f"{scratch}/ratings")
+    jobs.purchase_job(spark, tables, f"{scratch}/purchases")
+    for name in ("holdout", "top_items", "top_users", "sample_users", "sample_items", "rejected"):
+        spark.read.parquet(f"{scratch}/ratings/{name}")
+    assert spark.read.parquet(f"{scratch}/ratings/sample_users").select("user_id").distinct().count() <= 3
+    top = spark.read.parquet(f"{scratch}/purchases/top_products")
+    assert top.columns == ["user", "rank", "product", "score"] and top.count() > 0
+    assert ALSModel.load(f"{scratch}/purchases/model").rank == 10
