@@ -131,10 +131,10 @@ def first_owners(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, rewrite_all: bool = True) -> DataFrame:
     """``docs`` with the kept words of each text, joined by blanks, and ``n_words`` and ``n_removed``.
 
-    Texts that lose nothing are rewritten with single blanks as well.
+    Without ``rewrite_all``, texts that lose nothing stay as they are.
     """
     def kept(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, spans in batches:
@@ -148,7 +148,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                         for a, b in np.frombuffer(part, dtype="i8").reshape(-1, 2).tolist():
                             keep[a:b] = False
                     words = [words[i] for i in np.flatnonzero(keep).tolist()]
-                rows.append((b" ".join(words).decode("utf-8"), n, n - len(words)))
+                left = b" ".join(words) if rewrite_all or len(words) < n else raw
+                rows.append((left.decode("utf-8"), n, n - len(words)))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     keep = F.pandas_udf(kept, "text string, n_words long, n_removed long")

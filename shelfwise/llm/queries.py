@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import blocks, bpe, jaccard_join, licences, mixing, passages, quality_rules, token_files, toxicity
+from shelfwise.llm import blocks, bpe, byte_repeats, jaccard_join, licences, mixing, neighbours, passages, quality_rules, token_files, toxicity
 from shelfwise.session import scratch_path
 from shelfwise.sources.tables import load_table
 
@@ -54,6 +54,17 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
                          real("component").alias("component_id"))
 
 
+def byte_string_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that also start earlier."""
+    left = byte_repeats.remove_repeats(load_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return neighbours.nearest(load_table(spark, tables, "embeddings"), lambda vec_id: vec_id % 20 == 0)
+
+
 def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text."""
     spec = tokenizer_spec()
