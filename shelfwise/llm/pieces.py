@@ -18,6 +18,7 @@ UNSAFE = regex.compile(r"\s\s(?!\S)")
 MARKS = frozenset(".,;:!?")
 BATCH_CHARS = 1_000_000
 CACHE_PIECES = 600_000
+PIECES = 20_000
 
 
 def in_batches(texts: Iterable[str], chars: int = BATCH_CHARS) -> Iterator[list[str]]:
@@ -36,40 +37,43 @@ def in_batches(texts: Iterable[str], chars: int = BATCH_CHARS) -> Iterator[list[
 class PieceEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
-    ``encode_all`` encodes a list of strings, special tokens included.
+    ``encode_all`` encodes a list of strings, special tokens included;
+    ``encode_pieces``, by default the same, those that start with white space and
+    end without.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], specials: Iterable[str]):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], specials: Iterable[str],
+                 encode_pieces: Callable[[list[str]], list[bytes]] | None = None):
+        self.encode_pieces = encode_pieces or encode_all
         self.encode_all = encode_all
         self.specials = tuple(specials)
         self.marks = dict(zip(MARKS, encode_all(list(MARKS))))
-        self.known: dict[str, dict[str, bytes]] = {" ": {}, "\n": {}}
+        self.known: dict[str, bytes] = {}
 
-    def _whole(self, text: str) -> bool:
-        return UNSAFE.search(text) is not None or any(s in text for s in self.specials)
+    def _pieces(self, text: str) -> list[str]:
+        """The text's start, then pieces that begin with a line end or, left out, a blank."""
+        if UNSAFE.search(text) is not None or any(s in text for s in self.specials):
+            return [text]
+        return text.replace("\n", " \n").split(" ")
 
-    def _learn(self, before: str, pieces: set[str]) -> None:
-        """Keep the ids of pieces that follow ``before``, a blank or a line end."""
-        known = self.known[before]
+    def _learn(self, new: set[str]) -> None:
+        known = self.known
         if len(known) > CACHE_PIECES:
             known.clear()
-        new = pieces.difference(known)
+        new = new.difference(known)
         marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
         plain = list(new.difference(marked).union([p[:-1] for p in marked]).difference(known))
-        known.update(zip(plain, self.encode_all([before + piece for piece in plain])))
+        blank = [p for p in plain if not p or p[-1].isspace()]
+        known.update(zip(blank, self.encode_all([p if p[:1] == "\n" else " " + p for p in blank])))
+        plain = [p for p in plain if p and not p[-1].isspace()]
+        for k in range(0, len(plain), PIECES):
+            part = plain[k:k + PIECES]
+            known.update(zip(part, self.encode_pieces([p if p[0] == "\n" else " " + p for p in part])))
         known.update([(p, known[p[:-1]] + self.marks[p[-1]]) for p in marked])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        lines = [[[text]] if self._whole(text) else [line.split(" ") for line in text.split("\n")] for text in texts]
-        self._learn(" ", set().union(*[line[1:] for text in lines for line in text]))
-        self._learn("\n", {line[0] for text in lines for line in text[1:]})
-        first = self.encode_all([text[0][0] for text in lines])
-        blank, broken = self.known[" "].__getitem__, self.known["\n"].__getitem__
-        out = []
-        for head, text in zip(first, lines):
-            ids = [head, *map(blank, text[0][1:])]
-            for line in text[1:]:
-                ids.append(broken(line[0]))
-                ids.extend(map(blank, line[1:]))
-            out.append(b"".join(ids))
-        return out
+        pieces = [self._pieces(text) for text in texts]
+        heads = self.encode_all([p.pop(0) for p in pieces])
+        self._learn(set().union(*pieces))
+        ids = self.known.__getitem__
+        return [head + b"".join(map(ids, p)) for head, p in zip(heads, pieces)]

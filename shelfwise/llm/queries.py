@@ -26,8 +26,9 @@ def tokenizer_spec(folder: str | None = None, name: str = TOKENIZER) -> str:
 def token_file_digest(spark: SparkSession, tables: str) -> DataFrame:
     """Write every document's token ids to flat files and describe what they hold."""
     folder = scratch_path(spark, "token-files")
-    shards = token_files.write(load_table(spark, tables, "documents"), folder, tokenizer_spec(), end_id=2)
-    return token_files.digests(shards, folder)
+    spec = tokenizer_spec()
+    shards = token_files.write(load_table(spark, tables, "documents"), folder, spec, end_id=2)
+    return token_files.digests(shards, folder, spec)
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
