@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import blocks as B
 from shelfwise.llm.components import components
+from shelfwise.session import join_small
 
 BLOCK_SETS = 2000
 SMALL = 4
@@ -180,7 +181,7 @@ def similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
             batch["shingles"] = [s.tobytes() for s in sets]
             yield batch[right][["node", "label", "n", "shingles"]]
 
-    texts = members.join(B.raw_texts(docs), "doc")
+    texts = join_small(B.raw_texts(docs), members, "doc")
     sets = texts.mapInPandas(with_sets, "node long, label long, n long, shingles binary")
     # every set meets each block of its cluster in one task
     n_blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
