@@ -139,10 +139,11 @@ def category_price_ranges(order_item: DataFrame, product: DataFrame, k: int | Da
     ``categories`` (a one-column ``category`` table) limits the work to some
     categories, as when answering requests.
     """
-    lines = priced_lines(order_item, product)
     if categories is not None:
-        lines = join_small(lines, categories.select("category").distinct(), "category", "left_semi")
-    return price_range_report(category_price_clusters(lines, k))
+        # few products belong to the asked categories, so most lines drop out in the first join
+        asked = categories.select(F.col("category").alias("primary_product_category_id")).distinct()
+        product = join_small(product, asked, "primary_product_category_id", "left_semi")
+    return price_range_report(category_price_clusters(priced_lines(order_item, product), k))
 
 
 def assign_lines(lines: DataFrame, clusters: DataFrame) -> DataFrame:

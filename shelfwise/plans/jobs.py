@@ -21,7 +21,7 @@ from shelfwise.operators import pricing
 from shelfwise.operators import profiles as pr
 from shelfwise.operators import recommend as rc
 from shelfwise.operators import segments as sg
-from shelfwise.plans import price_bands, recommend
+from shelfwise.plans import lifetime_value, price_bands, recommend
 from shelfwise.session import build_session, cut_lineage
 from shelfwise.sources import files, history, jdbc, models
 from shelfwise.sources.tables import load_table
@@ -82,20 +82,23 @@ def visitor_profile_job(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def clv_job(spark: SparkSession, history_csv: str, out: str) -> None:
-    """Fit the value model on a CSV history; write scores, coefficients and metrics."""
+    """Fit the value model on a CSV history; write scores, coefficients, metrics and
+    the objective value of every iteration."""
     rows = lv.training_rows(files.read_csv(spark, history_csv, infer=True)).persist()
     model = lv.fit(rows)
     lv.score(model, rows).write.mode("overwrite").parquet(f"{out}/scores")
     spark.createDataFrame(lv.coefficients(model), "term string, value double").write.mode("overwrite").parquet(
         f"{out}/coefficients")
     lv.metrics(lv.score(model, rows)).write.mode("overwrite").parquet(f"{out}/metrics")
+    lifetime_value.training_history(spark, model).write.mode("overwrite").parquet(f"{out}/history")
+    rows.unpersist()
 
 
 def rating_job(spark: SparkSession, tables: str, out: str) -> None:
     """Quarantine bad lines, fit, report held-out error, recommend, save the model."""
     recommend.rejected_rating_lines(spark, tables).write.mode("overwrite").parquet(f"{out}/rejected")
     fitted = recommend.fit_ratings(spark, tables)
-    rc.holdout_rmse(fitted.model, fitted.train, fitted.test, "rating").write.mode("overwrite").parquet(
+    rc.holdout_rmse(fitted.model, fitted.train, fitted.test, "rating", fitted.centre).write.mode("overwrite").parquet(
         f"{out}/holdout")
     rc.top_items_per_user(fitted.model).write.mode("overwrite").parquet(f"{out}/top_items")
     rc.top_users_per_item(fitted.model).write.mode("overwrite").parquet(f"{out}/top_users")
@@ -137,6 +140,8 @@ JOBS = {
     "optimal_k": lambda s, a: optimal_k_job(s, a.tables, a.out, a.run_id),
     "visitor_profile": lambda s, a: visitor_profile_job(s, a.tables, a.out),
     "ratings": lambda s, a: rating_job(s, a.tables, a.out),
+    "clv": lambda s, a: clv_job(s, a.tables, a.out),
+    "shopper_segments": lambda s, a: shopper_segment_job(s, a.tables, a.out),
     "purchases": lambda s, a: purchase_job(s, a.tables, a.out),
 }
 
@@ -144,7 +149,8 @@ JOBS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding the store's Parquet tables")
+    parser.add_argument("--tables", required=True, help="folder holding the store's Parquet tables; for clv and "
+                        "shopper_segments, the CSV file of their history")
     parser.add_argument("--out", required=True, help="output folder (or k history folder)")
     parser.add_argument("--run-id", default=dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S"))
     parser.add_argument("--overwrite", action="store_true", help="replace a saved model")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,11 @@ def clv_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def clv_training_history(spark: SparkSession, tables: str) -> DataFrame:
     """``iteration, objective`` of the fit, with the total iteration count."""
-    model = lv.fit(_rows(spark, tables))
+    return training_history(spark, lv.fit(_rows(spark, tables)))
+
+
+def training_history(spark: SparkSession, model: LinearRegressionModel) -> DataFrame:
+    """``iteration, objective, total_iterations`` of a fitted model."""
     history = list(model.summary.objectiveHistory)
     total = int(model.summary.totalIterations)
     data = [(i, float(v), total) for i, v in enumerate(history)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +71,9 @@ def price_range_request_stream(spark: SparkSession, tables: str) -> DataFrame:
         raise query.exception()
     try:
         return spark.read.schema("topic string, key string, value string").parquet(f"{base}/replies")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no reply was ever written
+            raise
         return spark.createDataFrame([], "topic string, key string, value string")
 
 

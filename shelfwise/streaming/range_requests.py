@@ -41,9 +41,13 @@ def classify_requests(messages: DataFrame) -> DataFrame:
     """Adds ``category, reply_topic, correlation_id`` and ``reason`` (null when valid).
 
     Reasons, first that applies: ``malformed`` (null value, or not a JSON
-    object), ``missing_field``, ``not_a_string``.
+    object and nothing else), ``missing_field``, ``not_a_string``.
     """
-    v = F.expr("try_parse_json(value)")
+    # The parser stops at the end of the first value.  Text after it shows when
+    # the value stands inside an object, or makes up more than one array entry.
+    whole = (F.expr("""try_parse_json(concat('{"v":', value, '}'))""").isNotNull()
+             & (F.size(F.expr("try_variant_get(try_parse_json(concat('[', value, ']')), '$', 'array<variant>')")) == 1))
+    v = F.when(F.coalesce(whole, F.lit(False)), F.expr("try_parse_json(value)"))
     df = messages.withColumn("_v", v)
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     kinds = [F.expr(f"schema_of_variant(variant_get(_v, '$[\"{name}\"]'))") for name in FIELDS]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import lifetime_value as lv
 from shelfwise.operators import recommend as rc
+from shelfwise.plans import recommend
 
 
 def test_unregularised_fit_matches_least_squares(spark):
@@ -79,3 +82,18 @@ def test_als_scores_are_factor_dot_products_and_ranked(spark):
     assert fitted.rmse < fitted.baseline_rmse
     subset = rc.top_items_for_users(model, spark.createDataFrame([(0,), (999,)], "user_id int"))
     assert {r.user_id for r in subset.collect()} == {0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_model_beats_the_training_mean(spark, data_root, folder):
+    if not os.path.isdir(os.path.join(data_root, folder)):
+        pytest.skip(f"no folder {folder}")
+    report = recommend.rating_holdout_rmse(spark, os.path.join(data_root, folder)).first()
+    assert report.scored_rows <= report.test_rows
+    assert report.rmse < report.baseline_rmse
+
+
+def test_purchase_model_beats_the_training_mean_on_its_own_rows(spark, data_root):
+    report = recommend.purchase_holdout_rmse(spark, os.path.join(data_root, "sf0.01")).first()
+    assert report.scored_rows <= report.test_rows
+    assert report.train_rmse < report.train_baseline_rmse

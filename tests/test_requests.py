@@ -82,3 +82,12 @@ def test_stream_answers_each_batch_and_resumes_from_checkpoint(spark, scratch):
     rejects = {r.offset: r.reason for r in spark.read.parquet(f"{base}/rejects").collect()}
     assert rejects == {2: "not_a_string", 3: "missing_field", 4: "malformed", 5: "malformed", 6: "malformed",
                        7: "no_sales", 8: "not_a_string"}
+
+
+def test_text_after_the_object_makes_a_request_malformed(spark):
+    good = '{"category": "A", "reply-topic": "r", "correlation-id": "c"}'
+    # made up for the test: good, followed by text of various kinds
+    values = [good, f" {good} ", f"{good} xyz", good + good, f"{good}] x", f"{good}}} x", f"{good}, 1", f"[{good}]"]
+    df = spark.createDataFrame([("price", 0, i, None, None, v) for i, v in enumerate(values)], rr.MESSAGE_SCHEMA)
+    reasons = {r.offset: r.reason for r in rr.classify_requests(df).collect()}
+    assert [reasons[i] for i in range(len(values))] == [None, None] + ["malformed"] * 6
