@@ -27,6 +27,8 @@ from shelfwise.llm.pieces import PieceEncoder, in_batches
 # How byte-level vocabularies of this family cut a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SHORT = 48
+# Encoder and decoder run side by side, so the encoder remembers fewer pieces than it could alone.
+KNOWN_PIECES = 200_000
 NEVER = np.int32(2**31 - 1)
 
 
@@ -165,7 +167,7 @@ def _pairs(spec: str) -> BytePairs:
 
 @lru_cache(maxsize=4)
 def _encoder(spec: str) -> PieceEncoder:
-    return PieceEncoder(_pairs(spec).encode_all, _pairs(spec).specials)
+    return PieceEncoder(_pairs(spec).encode_all, _pairs(spec).specials, most=KNOWN_PIECES)
 
 
 def encode(text: Column, spec: str) -> Column:
@@ -177,7 +179,7 @@ def encode(text: Column, spec: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(spec)
         for texts in batches:
-            yield pd.Series([x for part in in_batches(texts) for x in encoder(part)], dtype="object")
+            yield pd.Series([x for part in in_batches(texts, 500_000) for x in encoder(part)], dtype="object")
     return ids(F.coalesce(text, F.lit("")))
 
 

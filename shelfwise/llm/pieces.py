@@ -39,11 +39,12 @@ class PieceEncoder:
 
     ``encode_all`` encodes a list of strings, special tokens included;
     ``encode_pieces``, by default the same, those that start with white space and
-    end without.
+    end without.  At most about ``most`` pieces are kept.
     """
 
     def __init__(self, encode_all: Callable[[list[str]], list[bytes]], specials: Iterable[str],
-                 encode_pieces: Callable[[list[str]], list[bytes]] | None = None):
+                 encode_pieces: Callable[[list[str]], list[bytes]] | None = None, most: int = CACHE_PIECES):
+        self.most = most
         self.encode_pieces = encode_pieces or encode_all
         self.encode_all = encode_all
         self.specials = tuple(specials)
@@ -58,7 +59,7 @@ class PieceEncoder:
 
     def _learn(self, new: set[str]) -> None:
         known = self.known
-        if len(known) > CACHE_PIECES:
+        if len(known) > self.most:
             known.clear()
         new = new.difference(known)
         marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
