@@ -1,12 +1,19 @@
 """Exact similarity join of texts by the Jaccard similarity of their word shingles.
 
 Candidates come from partition-and-enumerate signatures.  Within a band of set
-sizes, similar sets differ in at most ``k`` shingles.  The shingle domain is cut
-into ``k + 1 + spare`` parts, so similar sets agree on more than ``spare`` parts
-whole.  Each set signs every part, or every two parts where sets are small, and
-thus shares a signature with each similar set.  Sets that share signatures form
-clusters; each set travels to its cluster once, and there the similarities are
-counted exactly.  Clusters beyond ``BLOCK_SETS`` sets are compared block by
+sizes, similar sets differ in a limited number of shingles.  The shingle domain
+is cut into sections, and in one of them similar sets differ in at most ``k``
+shingles, ``k`` being below ``SECTION``.  Each section is cut into
+``k + 1 + SPARE`` parts, so that similar sets agree on more than ``SPARE`` of its
+parts whole.  Each set signs every part, or every two parts where sets are small,
+and thus shares a signature with each similar set.
+
+A common passage gives unrelated texts a common signature too.  So a signature
+carries a sketch of its section, one bit per class of shingles that tells whether
+their number is odd.  Sketches differ in no more bits than sections in shingles:
+where they differ in more than ``k``, the sets are not tied together.  Tied sets
+form clusters; each set travels to its cluster once, and there the similarities
+are counted exactly.  Clusters beyond ``BLOCK_SETS`` sets are compared block by
 block on several tasks.
 
 Texts with equal sets are one node.  Only links that join up new nodes leave a
@@ -32,6 +39,13 @@ from shelfwise.session import join_small
 
 BLOCK_SETS = 2000
 SMALL = 4
+SPARE = 2
+# Differences that call for one more section; the last five bits of a signature hold the number allowed.
+SECTION = 24
+ALLOWED = np.uint64(31)
+SKETCH_BITS = 128
+# Sets with one signature whose sketches are compared; more are tied together at once, for the exact count to part.
+COMPARED = 20_000
 
 
 @lru_cache(maxsize=None)
@@ -46,37 +60,78 @@ def bands(percent: int, up_to: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set, given its distinct shingle hashes."""
+    """Signatures of one set, given its distinct shingle hashes; each with the two words of its section's sketch."""
     size = len(shingles)
     _, last = bands(percent, 1 << max(size - 1, 1).bit_length() + 1)
     own = int(np.searchsorted(last, size))
+    content = B.mixed(shingles)
     out = []
     # sets near the upper end of their band may be similar to sets of the next
     for band in (own, own + 1) if 100 * size > percent * last[own] else (own,):
         k = 2 * int(last[band]) * (100 - percent) // (100 + percent)
-        spare = max(2, (k + 1) // 10)
-        parts = k + 1 + spare
-        spread = B.mixed(shingles + np.uint64(band))
-        part = (spread % np.uint64(parts)).astype("i8")
-        content = B.mixed(shingles)
+        sections = k // SECTION + 1
+        k //= sections
+        shape = sections, k + 1 + SPARE
+        cells = shape[0] * shape[1]
+        cell = (B.mixed(shingles + np.uint64(band)) % np.uint64(cells)).astype("i8")
         # sums of 32-bit halves are exact in doubles
-        low = np.bincount(part, (content & np.uint64(0xFFFFFFFF)).astype("f8"), parts).astype("u8")
-        high = np.bincount(part, (content >> np.uint64(32)).astype("f8"), parts).astype("u8")
-        full = np.bincount(part, minlength=parts) > 0
-        sums = B.mixed(low + B.mixed(high + np.arange(parts, dtype="u8")))
-        # a set with at most ``spare`` empty parts agrees with any similar set on a part that isn't empty
-        if (~full).sum() > spare:
-            full[:] = True
+        low = np.bincount(cell, (content & np.uint64(0xFFFFFFFF)).astype("f8"), cells).astype("u8")
+        high = np.bincount(cell, (content >> np.uint64(32)).astype("f8"), cells).astype("u8")
+        sums = B.mixed(low + B.mixed(high + np.arange(cells, dtype="u8"))).reshape(shape)
+        full = (np.bincount(cell, minlength=cells) > 0).reshape(shape)
+        # with at most ``SPARE`` empty parts, a section agrees with any similar one on a part that isn't empty
+        full[(~full).sum(axis=1) > SPARE] = True
+        bit = cell // shape[1] * SKETCH_BITS + (content % np.uint64(SKETCH_BITS)).astype("i8")
+        odd = np.bincount(bit, minlength=sections * SKETCH_BITS) % 2
+        sketch = np.packbits(odd.astype("u1")).view("u8").reshape(sections, 2)
         if k <= SMALL:
-            a, b = np.triu_indices(parts, 1)
-            keep = full[a] | full[b]
-            sums = B.mixed(sums[a] * B.MIX + sums[b])[keep]
+            a, b = np.triu_indices(shape[1], 1)
+            signs = B.mixed(sums[0, a] * B.MIX + sums[0, b])[full[0, a] | full[0, b]]
+            section = np.zeros(len(signs), dtype="i8")
         else:
-            sums = sums[full]
-        out.append(B.mixed(sums + np.uint64(band)))
+            signs, section = sums[full], np.nonzero(full)[0]
+        signs = B.mixed(signs + np.uint64(band)) & ~ALLOWED | np.uint64(k)
+        out.append(np.column_stack([signs, sketch[section]]))
     return np.concatenate(out)
 
 
+def near(sketches: np.ndarray, other: np.ndarray, most: np.ndarray | int) -> np.ndarray:
+    """Whether sketches differ in at most ``most`` bits."""
+    return np.bitwise_count(sketches ^ other).sum(axis=1) <= most
+
+
+def ties_within(sketches: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Pairs of near sketches that connect all those which near ones connect, each new one reached once."""
+    left, reached = np.arange(len(sketches)), []
+    while len(left):
+        if not reached:
+            reached, left = [int(left[0])], left[1:]
+        i = reached.pop()
+        hit = near(sketches[left], sketches[i], most)
+        found = left[hit].tolist()
+        yield from ((i, j) for j in found)
+        reached += found
+        left = left[~hit]
+
+
+def tied(entries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Pairs of nodes with a common signature and near sketches, as many as it takes to connect them."""
+    order = np.argsort(entries[:, 0], kind="stable")
+    signs, sketches, nodes = entries[order, 0], entries[order, 1:], nodes[order]
+    heads = np.flatnonzero(np.diff(signs, prepend=~signs[:1]))
+    sizes = np.diff(heads, append=len(signs))
+    first = np.repeat(heads, sizes)
+    to_first = near(sketches, sketches[first], signs & ALLOWED) | np.repeat(sizes > COMPARED, sizes)
+    pairs = [np.stack([nodes, nodes[first]], axis=1)[to_first]]
+    for k in np.flatnonzero(~np.logical_and.reduceat(to_first, heads)).tolist():
+        a, b = heads[k], heads[k] + sizes[k]
+        found = list(ties_within(sketches[a:b], int(signs[a] & ALLOWED)))
+        if found:
+            pairs.append(nodes[a:b][np.array(found)])
+    links = np.sort(np.concatenate(pairs), axis=1)
+    return np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+
+
 def shingle_sets(texts: list[bytes], length: int) -> Iterator[np.ndarray]:
     """Distinct hashes of ``length``-word shingles of each text, A-Z in lower case; shorter texts are one shingle."""
     hashes, sizes = B.word_hashes([raw.lower() for raw in texts])
@@ -90,7 +145,7 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def candidates(docs: DataFrame, length: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``doc, size, node`` of every row, and links ``a, b`` that tie together nodes with a common signature."""
+    """``doc, size, node`` of every row, and links ``a, b`` that tie together nodes which may be similar."""
     groups = B.shuffle_groups(docs)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,7 +161,7 @@ def candidates(docs: DataFrame, length: int, percent: int) -> tuple[DataFrame, D
             signed = [signatures(sets[i], percent) for i in once]
             owner = np.repeat(np.arange(len(once)), [len(s) for s in signed])
             signs = np.concatenate(signed)
-            group = (signs % np.uint64(groups)).astype("i8")
+            group = (B.mixed(signs[:, 0]) % np.uint64(groups)).astype("i8")
             order = np.argsort(group, kind="stable")
             cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
             own = nodes[once]
@@ -118,19 +173,14 @@ def candidates(docs: DataFrame, length: int, percent: int) -> tuple[DataFrame, D
                                     "docs": [False]})
 
     def tie(rows: pd.DataFrame) -> pd.DataFrame:
-        """Stars of nodes with a common signature; rows about documents pass through."""
+        """Ties of nodes with a common signature; rows about documents pass through."""
         out = [pd.DataFrame({"a": np.frombuffer(r.signs, dtype="i8"), "b": np.frombuffer(r.nodes, dtype="i8"),
                              "size": B.unpack(r.counts).astype("i8")}) for r in rows[rows["docs"]].itertuples()]
         signed = rows[~rows["docs"]]
         if len(signed):
-            signs = np.frombuffer(b"".join(signed["signs"]), dtype="u8")
-            nodes = np.concatenate([np.repeat(np.frombuffer(n, dtype="i8"), B.unpack(c))
-                                    for n, c in zip(signed["nodes"], signed["counts"])])
-            order = np.argsort(signs, kind="stable")
-            signs, nodes = signs[order], nodes[order]
-            heads = np.flatnonzero(np.diff(signs, prepend=~signs[:1]))
-            least = np.repeat(np.minimum.reduceat(nodes, heads), np.diff(heads, append=len(signs)))
-            links = np.unique(np.stack([nodes, least], axis=1)[nodes != least], axis=0)
+            entries = np.frombuffer(b"".join(signed["signs"]), dtype="u8").reshape(-1, 3)
+            links = tied(entries, np.concatenate([np.repeat(np.frombuffer(n, dtype="i8"), B.unpack(c))
+                                                  for n, c in zip(signed["nodes"], signed["counts"])]))
             out.append(pd.DataFrame({"a": links[:, 0], "b": links[:, 1], "size": -1}))
         return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "size": []}, dtype="i8")
 
