@@ -195,3 +195,20 @@ def test_toxicity_tells_held_out_insults(spark, empty):
 def test_digest_of_empty_text_is_the_hash_of_nothing(docs):
     kept = byte_repeats.remove_repeats(docs).where("doc_id = 3").first()
     assert hashlib.sha256(kept.kept).hexdigest() == hashlib.sha256(b"").hexdigest()
+
+
+def test_signatures_of_long_sets_meet_and_tell_common_passages_apart():
+    rng = np.random.default_rng(5)
+    fresh = lambda n: rng.integers(0, 2**63, n).astype("u8")
+    nodes = lambda *sets: [jaccard_join.signatures(np.unique(s), 80) for s in sets]
+    for size in (5, 12, 40, 300, 2500):
+        for _ in range(20):
+            one = fresh(size)
+            other = np.concatenate([one[size // 10:], fresh(size // 10)])  # a similarity of 0.8 or more
+            signed = nodes(one, other)
+            owners = np.repeat([1, 2], [len(s) for s in signed])
+            assert jaccard_join.tied(np.concatenate(signed), owners).tolist() == [[1, 2]]
+    passage = fresh(1000)
+    signed = nodes(*[np.concatenate([passage, fresh(1000)]) for _ in range(30)])
+    owners = np.repeat(np.arange(30), [len(s) for s in signed])
+    assert len(jaccard_join.tied(np.concatenate(signed), owners)) == 0
