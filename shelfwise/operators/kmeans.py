@@ -452,41 +452,3 @@ def group_scores(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("clusters"),
         F.sum("wss").alias("wss"),
         (F.sum("sil_sum") / F.sum("weight")).alias("silhouette"))
-
-
-def silhouette(values: DataFrame, clusters: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
-    """Mean silhouette per group on squared Euclidean distance, without pairs.
-
-    The mean squared distance from x to the rows of a cluster with mean c,
-    weight n and spread wss is ``|x - c|^2 + wss / n``.  For x's own cluster
-    the n - 1 other rows give ``a = n / (n - 1) * (|x - c|^2 + wss / n)``; b is
-    the least such value over the other clusters.  A row alone in its cluster
-    scores 0, as does every row of a group with a single cluster.
-    Returns ``keys..., clusters, silhouette``.
-    """
-    keys = list(keys)
-    stats = cluster_spread(values, clusters, keys, dims)
-    members = assign(values, clusters, keys, dims)
-    arr = stats.groupBy(*keys).agg(
-        F.collect_list(F.struct(
-            F.col("cluster").alias("k"), F.col("centre").alias("c"),
-            F.col("weight").cast("double").alias("n"),
-            (F.col("wss") / F.col("weight")).alias("v"))).alias("_stats"),
-        F.count(F.lit(1)).alias("clusters"))
-    dist = squared_distance_sql("f", "s.c", dims)
-    scored = join_small(members, arr, keys).select(
-        *keys, "w", "clusters",
-        F.expr(f"filter(_stats, s -> s.k = cluster)[0]").alias("own"),
-        F.expr(f"array_min(transform(filter(_stats, s -> s.k != cluster), s -> {dist} + s.v))").alias("b"),
-        F.col("f"),
-    )
-    own_dist = squared_distance_sql("f", "own.c", dims)
-    a = F.expr(f"own.n / (own.n - 1) * ({own_dist} + own.v)")
-    b = F.col("b")
-    score = (F.when((F.col("own.n") <= 1) | b.isNull(), F.lit(0.0))
-             .when(F.greatest(a, b) == 0, F.lit(0.0))
-             .otherwise((b - a) / F.greatest(a, b)))
-    return (scored.withColumn("score", score)
-            .groupBy(*keys)
-            .agg(F.first("clusters").cast("int").alias("clusters"),
-                 (F.sum(F.col("score") * F.col("w")) / F.sum("w")).alias("silhouette")))

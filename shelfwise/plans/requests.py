@@ -59,7 +59,8 @@ def price_range_request_stream(spark: SparkSession, tables: str) -> DataFrame:
     """
     base = f"{checkpoint_root(spark).rstrip('/')}/range-stream-{uuid.uuid4().hex}"
     path = table_path(tables, "range_requests")
-    if os.path.isfile(path):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if located.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(located).isFile():
         # A table stored as one file: stream its folder, filtered to that file.
         messages = rr.read_message_stream(spark, tables, options={"pathGlobFilter": os.path.basename(path)})
     else:
