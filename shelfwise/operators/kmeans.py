@@ -11,12 +11,15 @@ k-means is written as DataFrame rounds that run for all groups together:
 * seeds are chosen farthest-first: the lexicographically least vector, then
   repeatedly the vector farthest (squared Euclidean) from its nearest seed,
   the least vector on ties, until k seeds or all distances are 0;
-* each Lloyd round joins every vector to the per-group array of centres (a
-  small table, broadcast after a size check), picks the nearest centre (the
-  lexicographically lower centre on ties) and aggregates exact means;
-  empty clusters vanish and the loop stops when no centre moves;
-* the centre table of every round is checkpointed, which keeps plans shallow
-  and lets a lost executor cost at most one round.
+* each Lloyd round joins every vector to its group's centres (one row per
+  group, a few plain columns per centre, broadcast after a size check), picks
+  the nearest centre (the lexicographically lower one on ties) and aggregates
+  exact means; empty clusters vanish and the loop stops when no centre moves;
+* the centre table of every fifth round is checkpointed, which keeps plans
+  shallow and lets a lost executor cost at most a few rounds.
+
+A large group is spread over all tasks like many small ones: vectors are
+never gathered by group, only sums per centre are.
 
 Features are integer-valued doubles in the callers (prices in thousandths,
 shopper attributes), so sums are exact and independent of summation order.
@@ -27,27 +30,17 @@ row weight (bigint).  Group key columns are passed as ``keys``.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import cut_lineage, join_small
 
-_CENTRES = "_centres"
 # Rounds between reliable checkpoints of the iterating centre table.
 CHECKPOINT_EVERY = 5
 
 
-def squared_distance_sql(left: str, right: str, dims: int) -> str:
-    """SQL text of the squared Euclidean distance between two arrays."""
-    terms = [f"(({left})[{i}] - ({right})[{i}]) * (({left})[{i}] - ({right})[{i}])" for i in range(dims)]
-    return " + ".join(terms)
-
-
 def compress(df: DataFrame, keys: Sequence[str], features: Sequence[Column | str]) -> DataFrame:
     """Distinct feature vectors per group with their row counts.
 
@@ -55,14 +48,62 @@ def compress(df: DataFrame, keys: Sequence[str], features: Sequence[Column | str
     holding a large share of the rows does not overload one task.
     """
     feats = [F.col(c) if isinstance(c, str) else c for c in features]
-    vec = F.array(*[c.cast("double") for c in feats]).alias("f")
-    return df.groupBy(*keys, vec).agg(F.count(F.lit(1)).alias("w"))
+    names = [f"_f{i}" for i in range(len(feats))]
+    counted = (df.select(*keys, *[c.cast("double").alias(n) for c, n in zip(feats, names)])
+               .groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("w")))
+    return counted.select(*keys, F.array(*names).alias("f"), "w")
+
+
+def _side_by_side(clusters: DataFrame, keys: Sequence[str], dims: int, width: int,
+                  vectors: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
+    """One row per group with up to ``width`` clusters in ascending order of the
+    first of ``vectors``: coordinate i of the j-th cluster's vector ``v`` is in
+    column ``_v<j>_<i>`` and its number ``n`` in ``_n<j>``, null where there is none."""
+    listed = F.array_sort(F.collect_list(F.struct(*vectors, *numbers))).alias("_all")
+    columns = []
+    for j in range(width):
+        one = F.get("_all", F.lit(j))
+        columns += [one[v][i].alias(f"_{v}{j}_{i}") for v in vectors for i in range(dims)]
+        columns += [one[n].alias(f"_{n}{j}") for n in numbers]
+    return clusters.groupBy(*keys).agg(listed).select(*keys, *columns)
+
+
+def _distance(centre: Sequence[str]) -> str:
+    """SQL text of the squared distance from a point to the centre in the named columns."""
+    return " + ".join(f"(_x{i} - {c}) * (_x{i} - {c})" for i, c in enumerate(centre))
+
+
+def _beside(df: DataFrame, groups_table: DataFrame, keys: Sequence[str], dims: int, rows: int | None = None) -> DataFrame:
+    """Each vector, its coordinates in ``_x<i>``, beside the one row of its group."""
+    points = df.withColumns({f"_x{i}": F.col("f")[i] for i in range(dims)})
+    return join_small(points, groups_table, keys, rows=rows)
+
+
+def _coordinates(vector: str, j: int, dims: int) -> list[str]:
+    return [f"_{vector}{j}_{i}" for i in range(dims)]
 
 
-def _centre_arrays(centres: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """One row per group holding its centres as a lexicographically sorted array."""
-    item = F.struct(F.col("centre").alias("c"), *[F.col(e) for e in extra])
-    return centres.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias(_CENTRES))
+def _least(terms: Sequence[str]) -> str:
+    """SQL text of the least non-null term, also for a single one."""
+    return f"least({', '.join(terms)}, CAST(NULL AS DOUBLE))"
+
+
+def _with_nearest(df: DataFrame, vector: str, dims: int, width: int) -> DataFrame:
+    """Adds ``_near``, the distance to the nearest centre, and ``_at``, its position."""
+    gaps = [f"_gap{j}" for j in range(width)]
+    measured = df.withColumns({g: F.expr(_distance(_coordinates(vector, j, dims))) for j, g in enumerate(gaps)})
+    first = " ".join(f"WHEN {g} = _near THEN {j}" for j, g in enumerate(gaps))
+    return (measured.withColumn("_near", F.expr(_least(gaps)))
+            .withColumn("_at", F.expr(f"CASE {first} END")).drop(*gaps))
+
+
+def _own(columns: Sequence[str]) -> Column:
+    """Of one column per position, the one at the row's own position ``_at``."""
+    return F.expr("CASE _at " + " ".join(f"WHEN {j} THEN {c}" for j, c in enumerate(columns)) + " END")
+
+
+def _own_vector(vector: str, dims: int, width: int) -> list[Column]:
+    return [_own([f"_{vector}{j}_{i}" for j in range(width)]) for i in range(dims)]
 
 
 def seed_farthest_first(values: DataFrame, keys: Sequence[str], dims: int, max_k: int) -> DataFrame:
@@ -72,28 +113,26 @@ def seed_farthest_first(values: DataFrame, keys: Sequence[str], dims: int, max_k
     first k seeds of a group are its seeds for any smaller k.
     """
     keys = list(keys)
-    first = values.groupBy(*keys).agg(F.min("f").alias("centre")).withColumn("seed_no", F.lit(0))
-    seeds = first.select(*keys, "seed_no", "centre").persist()
+    seeds = values.groupBy(*keys).agg(F.min("f").alias("_next")).selectExpr(
+        *keys, *[f"_next[{i}] AS {c}" for i, c in enumerate(_coordinates("seed", 0, dims))]).persist()
     groups = seeds.count()
-    dist = squared_distance_sql("f", "s.c", dims)
     for seed_no in range(1, max_k):
-        arrays = _centre_arrays(seeds, keys)
-        cand = join_small(values, arrays, keys, rows=groups).withColumn(
-            "d", F.expr(f"array_min(transform({_CENTRES}, s -> {dist}))"))
-        picked = (cand.where(F.col("d") > 0)
-                  .groupBy(*keys)
-                  .agg(F.min_by("f", F.struct(-F.col("d"), F.col("f"))).alias("centre"))
-                  .withColumn("seed_no", F.lit(seed_no)))
-        grown = seeds.unionByName(picked.select(*keys, "seed_no", "centre")).coalesce(_parts(groups * (seed_no + 1)))
-        grown = _materialise(grown, seed_no)
+        known = [_distance(_coordinates("seed", j, dims)) for j in range(seed_no)]
+        # the seeds so far are the same on all rows of a group, so grouping by them carries them on
+        far = (_beside(values, seeds, keys, dims, groups).withColumn("_near", F.expr(_least(known)))
+               .groupBy(*seeds.columns)
+               .agg(F.expr("min_by(f, struct(-_near, f))").alias("_next"), F.max("_near").alias("_far")))
+        placed = [f"CASE WHEN _far > 0 THEN _next[{i}] END AS {c}"
+                  for i, c in enumerate(_coordinates("seed", seed_no, dims))]
+        grown = _materialise(far.selectExpr(*seeds.columns, *placed), seed_no)
         seeds.unpersist()
         seeds = grown
-    return cut_lineage(seeds)
-
-
-def _parts(rows: int) -> int:
-    """Partitions for a small per-group table: one per half million rows."""
-    return max(1, -(-rows // 500_000))
+    listed = F.array(*[F.struct(F.lit(j).alias("seed_no"), F.array(*_coordinates("seed", j, dims)).alias("centre"))
+                       for j in range(max_k)])
+    found = seeds.select(*keys, F.explode(listed).alias("_s")).select(*keys, "_s.*").where("centre[0] IS NOT NULL")
+    out = cut_lineage(found)
+    seeds.unpersist()
+    return out
 
 
 def _materialise(df: DataFrame, round_no: int) -> DataFrame:
@@ -106,37 +145,31 @@ def _materialise(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
-def _nearest_expr(dims: int, payload: str = "s.c") -> Column:
-    dist = squared_distance_sql("f", "s.c", dims)
-    return F.expr(f"array_min(transform({_CENTRES}, s -> struct({dist} AS d, s.c AS c, {payload} AS p))).p")
-
-
 def _round(values: DataFrame, centres: DataFrame, keys: Sequence[str], dims: int,
-           groups: int) -> DataFrame:
+           groups: int, width: int) -> DataFrame:
     """One Lloyd round: assign to the nearest used centre, aggregate the members."""
-    arrays = _centre_arrays(centres, keys)
-    assigned = join_small(values, arrays, keys, rows=groups).withColumn("used", _nearest_expr(dims))
-    sums = [F.sum(F.col("f")[i] * F.col("w")).alias(f"s{i}") for i in range(dims)]
-    lows = [F.min(F.col("f")[i]).alias(f"lo{i}") for i in range(dims)]
-    highs = [F.max(F.col("f")[i]).alias(f"hi{i}") for i in range(dims)]
-    agg = assigned.groupBy(*keys, "used").agg(F.sum("w").alias("weight"), *sums, *lows, *highs)
-    mean = F.array(*[F.col(f"s{i}") / F.col("weight") for i in range(dims)])
-    return agg.select(
-        *keys, "used", mean.alias("centre"), "weight",
-        F.array(*[F.col(f"lo{i}") for i in range(dims)]).alias("fmin"),
-        F.array(*[F.col(f"hi{i}") for i in range(dims)]).alias("fmax"),
-        (mean != F.col("used")).alias("moved"),
-    )
+    table = _side_by_side(centres, keys, dims, width, ["centre"])
+    near = _with_nearest(_beside(values, table, keys, dims, groups), "centre", dims, width)
+    used = [f"_used{i}" for i in range(dims)]
+    point = [f"_x{i}" for i in range(dims)]
+    members = near.select(*keys, "w", *point, *[c.alias(u) for c, u in zip(_own_vector("centre", dims, width), used)])
+    sums = members.groupBy(*keys, *used).agg(
+        F.sum("w").alias("weight"),
+        *[F.sum(F.col(x) * F.col("w")).alias(f"_sum{i}") for i, x in enumerate(point)],
+        *[F.min(x).alias(f"_low{i}") for i, x in enumerate(point)],
+        *[F.max(x).alias(f"_high{i}") for i, x in enumerate(point)])
+
+    def together(name: str) -> Column:
+        return F.array(*[F.col(f"{name}{i}") for i in range(dims)])
+
+    mean = F.array(*[F.col(f"_sum{i}") / F.col("weight") for i in range(dims)])
+    return sums.select(*keys, together("_used").alias("used"), mean.alias("centre"), "weight",
+                       together("_low").alias("fmin"), together("_high").alias("fmax"),
+                       (mean != together("_used")).alias("moved"))
 
 
 def lloyd(values: DataFrame, seeds: DataFrame, keys: Sequence[str], dims: int,
           max_rounds: int) -> DataFrame:
-    """Lloyd rounds from given seeds (``keys..., centre``), clusters numbered."""
-    return cut_lineage(number_clusters(_lloyd_rounds(values, seeds, keys, dims, max_rounds), keys))
-
-
-def _lloyd_rounds(values: DataFrame, seeds: DataFrame, keys: Sequence[str], dims: int,
-                  max_rounds: int) -> DataFrame:
     """Run Lloyd rounds for all groups until no centre moves or ``max_rounds``.
 
     ``seeds`` holds ``keys..., centre``.  Returns one row per final cluster:
@@ -148,28 +181,24 @@ def _lloyd_rounds(values: DataFrame, seeds: DataFrame, keys: Sequence[str], dims
     centres that moved; a group that has converged is a fixed point, so
     running further rounds for other groups leaves it unchanged.
     """
+    if max_rounds < 1:
+        raise ValueError("max_rounds must be at least 1")
     keys = list(keys)
     centres = cut_lineage(seeds.select(*keys, "centre"))
-    groups = centres.select(*keys).distinct().count()
-    parts = _parts(centres.count())
+    groups, width = centres.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(1))).first()
     result = None
     for round_no in range(1, max_rounds + 1):
-        step = _round(values, centres, keys, dims, groups).coalesce(parts)
-        if round_no % CHECKPOINT_EVERY == 0:
-            step = cut_lineage(step)
-            moved = step.where("moved").count()
-        else:
-            step = step.persist()
-            moved = step.where("moved").count()
+        step = _round(values, centres, keys, dims, groups, width)
+        step = cut_lineage(step) if round_no % CHECKPOINT_EVERY == 0 else step.persist()
+        moved = step.where("moved").count()
         if result is not None:
             result.unpersist()
         result = step
         if moved == 0:
             break
         centres = result.select(*keys, "centre")
-    if result is None:
-        raise ValueError("max_rounds must be at least 1")
-    final = cut_lineage(result.drop("moved"))
+    final = cut_lineage(number_clusters(result.drop("moved"), keys))
     result.unpersist()
     return final
 
@@ -179,190 +208,10 @@ def number_clusters(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The table holds at most k rows per group, so ranking it is cheap.
     """
-    from pyspark.sql import Window
-
     order = Window.partitionBy(*keys).orderBy("centre")
     return clusters.withColumn("cluster", (F.row_number().over(order) - 1).cast("int"))
 
 
-# Groups with at most this many distinct vectors are clustered inside one task.
-LOCAL_LIMIT = 500_000
-
-
-def _sq_np(f, c):
-    """Squared distances from the rows of ``f`` to ``c``, summed in dimension order."""
-    acc = (f[:, 0] - c[0]) * (f[:, 0] - c[0])
-    for i in range(1, f.shape[1]):
-        acc = acc + (f[:, i] - c[i]) * (f[:, i] - c[i])
-    return acc
-
-
-def _lexsort_rows(a):
-    import numpy as np
-
-    return np.lexsort(a.T[::-1]) if len(a) else np.arange(0)
-
-
-def solve_group(f, w, ks: Sequence[int], max_rounds: int):
-    """The same seeding and rounds as the distributed path, for one group in memory.
-
-    ``f`` holds distinct vectors (n x dims), ``w`` their weights.  Yields
-    ``(k, used, centre, weight, fmin, fmax)`` per final cluster for each k.
-    Sums of integer-valued weights and features are exact, so the result is
-    identical to the distributed rounds.
-    """
-    import numpy as np
-
-    order = _lexsort_rows(f)
-    f, w = f[order], w[order]
-    kmax = max(ks)
-    seeds = [0]
-    mind = _sq_np(f, f[0])
-    while len(seeds) < kmax:
-        j = int(np.argmax(mind))
-        if not mind[j] > 0:
-            break
-        seeds.append(j)
-        mind = np.minimum(mind, _sq_np(f, f[j]))
-    for k in ks:
-        centres = f[seeds[:k]]
-        for _ in range(max_rounds):
-            used = centres[_lexsort_rows(centres)]
-            label = np.argmin(np.stack([_sq_np(f, c) for c in used], axis=1), axis=1)
-            present = np.unique(label)
-            weight = np.zeros(len(used), dtype=np.int64)
-            np.add.at(weight, label, w)
-            sums = np.stack([np.bincount(label, weights=f[:, i] * w, minlength=len(used))
-                             for i in range(f.shape[1])], axis=1)
-            means = sums[present] / weight[present][:, None].astype(np.float64)
-            if not np.any(means != used[present]):
-                break
-            centres = means
-        wss, sil = _scores_np(f, w, label, present, means, weight[present])
-        for slot, cid in enumerate(present):
-            members = f[label == cid]
-            yield (k, used[cid].tolist(), means[slot].tolist(), int(weight[cid]),
-                   members.min(axis=0).tolist(), members.max(axis=0).tolist(),
-                   float(wss[slot]), float(sil[slot]))
-
-
-def _scores_np(f, w, label, present, means, sizes):
-    """Per cluster: spread ``wss`` and the weighted sum of member silhouettes.
-
-    The same formulas as ``cluster_scores``: the mean squared distance from x
-    to a cluster with mean c, size n and spread wss is ``|x - c|^2 + wss / n``.
-    """
-    import numpy as np
-
-    slot_of = np.full(int(label.max()) + 1, -1)
-    slot_of[present] = np.arange(len(present))
-    own = slot_of[label]
-    dist = np.stack([_sq_np(f, c) for c in means], axis=1)
-    d_own = dist[np.arange(len(f)), own]
-    wss = np.bincount(own, weights=d_own * w, minlength=len(present))
-    n = sizes.astype(np.float64)
-    v = wss / n
-    n_own = n[own]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        a = n_own / (n_own - 1) * (d_own + v[own])
-        if len(present) > 1:
-            other = dist + v[None, :]
-            other[np.arange(len(f)), own] = np.inf
-            b = other.min(axis=1)
-        else:
-            b = np.full(len(f), np.nan)
-        top = np.maximum(a, b)
-        score = np.where((n_own <= 1) | np.isnan(b) | (top == 0), 0.0, (b - a) / top)
-    sil = np.bincount(own, weights=score * w, minlength=len(present))
-    return wss, sil
-
-
-def _fit_local(values: DataFrame, keys: list[str], dims: int, max_rounds: int, groups: int) -> DataFrame:
-    """Cluster each (small) group in one task with ``applyInPandas``."""
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
-
-    # Ship this module's code with the task, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    key_fields = [values.schema[k] for k in keys]
-    schema = StructType(key_fields + [
-        StructField("k", IntegerType()), StructField("used", ArrayType(DoubleType())),
-        StructField("centre", ArrayType(DoubleType())), StructField("weight", LongType()),
-        StructField("fmin", ArrayType(DoubleType())), StructField("fmax", ArrayType(DoubleType())),
-        StructField("wss", DoubleType()), StructField("sil_sum", DoubleType())])
-    names = [fld.name for fld in schema.fields]
-
-    def solve(key, pdf):
-        f = np.stack([pdf[f"f{i}"].to_numpy(dtype=np.float64) for i in range(dims)], axis=1)
-        w = pdf["w"].to_numpy(dtype=np.int64)
-        ks = sorted({int(x) for x in pdf["_ks"].iloc[0]})
-        rows = [(*key, *r) for r in solve_group(f, w, ks, max_rounds)]
-        return pd.DataFrame(rows, columns=names)
-
-    flat = values.select(*keys, *[F.col("f")[i].alias(f"f{i}") for i in range(dims)], "w", "_ks")
-    # A fixed partition count keeps adaptive execution from merging the few,
-    # small-in-bytes but CPU-heavy groups into one task; the grouping below
-    # reuses this hash partitioning without another shuffle.
-    spread = flat.repartition(max(1, min(groups, _solver_slots(values))), *keys)
-    return spread.groupBy(*keys).applyInPandas(solve, schema)
-
-
-def _solver_slots(df: DataFrame) -> int:
-    """Tasks for the in-task solver: one wave over the cluster's cores, at least
-    the configured shuffle partitions."""
-    spark = df.sparkSession
-    return max(int(spark.sparkContext.defaultParallelism),
-               int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _fit_distributed(values: DataFrame, keys: list[str], dims: int, max_rounds: int,
-                     scores: bool) -> DataFrame:
-    """Cluster (large) groups with DataFrame rounds; all k of a group share each pass."""
-    max_k = int(values.agg(F.max(F.array_max("_ks"))).first()[0] or 1)
-    ks = values.select(*keys, "_ks").dropDuplicates(keys)
-    seeds = seed_farthest_first(values.drop("_ks"), keys, dims, max_k)
-    per_k = ks.select(*keys, F.explode("_ks").alias("k"))
-    swept_seeds = (seeds.join(per_k, keys).where(F.col("seed_no") < F.col("k"))
-                   .select(*keys, "k", "centre"))
-    swept_values = values.select(*keys, "f", "w", F.explode("_ks").alias("k"))
-    clusters = _lloyd_rounds(swept_values, swept_seeds, keys + ["k"], dims, max_rounds)
-    if not scores:
-        return clusters.select("*", F.lit(None).cast("double").alias("wss"),
-                               F.lit(None).cast("double").alias("sil_sum"))
-    numbered = cut_lineage(number_clusters(clusters, keys + ["k"]))
-    return cluster_scores(swept_values, numbered, keys + ["k"], dims).drop("cluster")
-
-
-def fit(values: DataFrame, keys: Sequence[str], dims: int, max_rounds: int, scores: bool = True) -> DataFrame:
-    """Cluster every group for each k listed in its ``_ks`` column.
-
-    Groups are routed by their number of distinct vectors: those proven small
-    (at most ``LOCAL_LIMIT``) are solved inside one task each, the rest by
-    distributed rounds; both run the same rules and give the same clusters.
-    Returns ``keys..., k, cluster, used, centre, weight, fmin, fmax, wss,
-    sil_sum``: besides its bounds, each cluster carries its spread (weighted
-    sum of squared distances to its mean) and the weighted sum of its
-    members' silhouettes, from which ``group_scores`` derives elbow and
-    silhouette curves without another pass over the rows.  With ``scores``
-    off, groups clustered by distributed rounds skip those passes and carry
-    nulls there.
-    """
-    keys = list(keys)
-    sizes = cut_lineage(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
-    groups = sizes.count()
-    large = sizes.where(F.col("_n") > LOCAL_LIMIT).select(*keys)
-    small = sizes.where(F.col("_n") <= LOCAL_LIMIT).select(*keys)
-    parts = [_fit_local(join_small(values, small, keys, "left_semi", rows=groups), keys, dims, max_rounds, groups)]
-    if large.count() > 0:
-        parts.append(_fit_distributed(join_small(values, large, keys, "left_semi", rows=groups),
-                                      keys, dims, max_rounds, scores))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return cut_lineage(number_clusters(out, keys + ["k"]))
-
-
 def kmeans(values: DataFrame, keys: Sequence[str], dims: int, k: int | DataFrame,
            max_rounds: int) -> DataFrame:
     """Seed farthest-first and run Lloyd rounds; ``k`` is an int or a table of
@@ -370,21 +219,32 @@ def kmeans(values: DataFrame, keys: Sequence[str], dims: int, k: int | DataFrame
     missing from the table are left out)."""
     keys = list(keys)
     if isinstance(k, int):
-        tagged = values.withColumn("_ks", F.array(F.lit(int(k))))
-    else:
-        per_group = k.select(*keys, F.array(F.col("k").cast("int")).alias("_ks"))
-        tagged = join_small(values, per_group, keys)
-    return fit(tagged, keys, dims, max_rounds, scores=False).drop("k")
+        return lloyd(values, seed_farthest_first(values, keys, dims, k), keys, dims, max_rounds)
+    per_group = k.select(*keys, F.col("k").cast("int").alias("_k"))
+    wanted = join_small(values, per_group, keys, "left_semi")
+    most = per_group.agg(F.max("_k")).first()[0] or 1
+    seeds = seed_farthest_first(wanted, keys, dims, most).join(per_group, keys).where("seed_no < _k")
+    return lloyd(wanted, seeds, keys, dims, max_rounds)
 
 
 def kmeans_sweep(values: DataFrame, keys: Sequence[str], dims: int, ks: Sequence[int],
                  max_rounds: int) -> DataFrame:
-    """Fit every k in ``ks`` for every group; the result carries ``k``.
+    """Fit every k in ``ks`` for every group; the result carries ``k``, and
+    ``wss`` and ``sil_sum`` per cluster (see ``cluster_scores``).
 
-    Seeds are computed once up to the largest k and shared as prefixes.
+    Seeds are computed once up to the largest k and shared as prefixes, and
+    all k share each pass over the values.
     """
-    tagged = values.withColumn("_ks", F.array(*[F.lit(int(x)) for x in ks]))
-    return fit(tagged, keys, dims, max_rounds)
+    keys = list(keys)
+    each_k = F.explode(F.array(*[F.lit(int(k)) for k in ks]))
+    seeds = seed_farthest_first(values, keys, dims, max(ks)).withColumn("k", each_k).where("seed_no < k")
+    swept = values.withColumn("k", each_k)
+    return cluster_scores(swept, lloyd(swept, seeds, [*keys, "k"], dims, max_rounds), [*keys, "k"], dims)
+
+
+def _width(clusters: DataFrame) -> int:
+    """Clusters in the group that has most."""
+    return (clusters.agg(F.max("cluster")).first()[0] or 0) + 1
 
 
 def assign(df: DataFrame, clusters: DataFrame, keys: Sequence[str], dims: int,
@@ -398,51 +258,43 @@ def assign(df: DataFrame, clusters: DataFrame, keys: Sequence[str], dims: int,
     if features is not None:
         feats = [F.col(c) if isinstance(c, str) else c for c in features]
         df = df.withColumn("f", F.array(*[c.cast("double") for c in feats]))
-    table = clusters.select(*keys, F.col("used").alias("centre"), "cluster")
-    arrays = _centre_arrays(table, keys, extra=["cluster"])
-    out = join_small(df, arrays, keys).withColumn("cluster", _nearest_expr(dims, "s.cluster"))
-    return out.drop(_CENTRES)
-
-
-def cluster_spread(values: DataFrame, clusters: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
-    """Per cluster, the weighted sum of squared distances to its mean (``wss``)."""
-    keys = list(keys)
-    members = assign(values, clusters, keys, dims)
-    means = clusters.select(*keys, "cluster", F.col("centre").alias("m"))
-    dist = squared_distance_sql("f", "m", dims)
-    spread = (join_small(members, means, keys + ["cluster"])
-              .groupBy(*keys, "cluster")
-              .agg(F.sum(F.expr(dist) * F.col("w")).alias("wss")))
-    return clusters.join(spread, keys + ["cluster"], "left").fillna(0.0, subset=["wss"])
+    width = _width(clusters)
+    table = _side_by_side(clusters, keys, dims, width, ["used"], ["cluster"])
+    near = _with_nearest(_beside(df, table, keys, dims), "used", dims, width)
+    return near.select(*df.columns, _own([f"_cluster{j}" for j in range(width)]).alias("cluster"))
 
 
 def cluster_scores(values: DataFrame, clusters: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
-    """``clusters`` with ``wss`` and ``sil_sum`` (the weighted sum of member
-    silhouettes) per cluster, computed with DataFrame passes over ``values``.
+    """``clusters`` with ``wss``, the weighted sum of squared distances to the
+    cluster's mean, and ``sil_sum``, the weighted sum of member silhouettes.
 
-    Each value carries one array of the group's cluster statistics; its own
-    cluster and the nearest other one are found in two array functions.
+    The mean squared distance from x to the members of a cluster with mean c,
+    size n and spread wss is ``|x - c|^2 + wss / n``, so silhouettes need two
+    passes over the values and no pairs.
     """
     keys = list(keys)
-    stats = cluster_spread(values, clusters, keys, dims)
-    members = assign(values, clusters, keys, dims)
-    arr = stats.groupBy(*keys).agg(F.collect_list(F.struct(
-        F.col("cluster").alias("k"), F.col("centre").alias("c"),
-        F.col("weight").cast("double").alias("n"),
-        (F.col("wss") / F.col("weight")).alias("v"))).alias("_stats"))
-    dist = squared_distance_sql("f", "s.c", dims)
-    scored = join_small(members, arr, keys).select(
-        *keys, "cluster", "w", "f",
-        F.expr("filter(_stats, s -> s.k = cluster)[0]").alias("own"),
-        F.expr(f"array_min(transform(filter(_stats, s -> s.k != cluster), s -> {dist} + s.v))").alias("b"))
-    own_dist = squared_distance_sql("f", "own.c", dims)
-    a = F.expr(f"own.n / (own.n - 1) * ({own_dist} + own.v)")
-    b = F.col("b")
-    score = (F.when((F.col("own.n") <= 1) | b.isNull(), F.lit(0.0))
-             .when(F.greatest(a, b) == 0, F.lit(0.0))
-             .otherwise((b - a) / F.greatest(a, b)))
-    sums = scored.groupBy(*keys, "cluster").agg(F.sum(score * F.col("w")).alias("sil_sum"))
-    return stats.join(sums, keys + ["cluster"], "left").fillna(0.0, subset=["sil_sum"])
+    width = _width(clusters)
+    # clusters are numbered by their means, so a cluster's number is its position side by side
+    members = assign(values, clusters, keys, dims).withColumnRenamed("cluster", "_at")
+    gaps = [_distance(_coordinates("centre", j, dims)) for j in range(width)]
+    means = _side_by_side(clusters, keys, dims, width, ["centre"])
+    spread = _beside(members, means, keys, dims).groupBy(*keys, F.col("_at").alias("cluster")).agg(
+        F.sum(_own(gaps) * F.col("w")).alias("wss"))
+    spread = cut_lineage(clusters.join(spread, [*keys, "cluster"]).withColumn("share", F.col("wss") / F.col("weight")))
+
+    apart = [f"_apart{j}" for j in range(width)]
+    statistics = _side_by_side(spread, keys, dims, width, ["centre"], ["weight", "share"])
+    scored = _beside(members, statistics, keys, dims).withColumns(
+        {a: F.expr(f"{gap} + _share{j}") for j, (a, gap) in enumerate(zip(apart, gaps))})
+    size = _own([f"_weight{j}" for j in range(width)])
+    own = F.try_divide(size, size - 1) * _own(apart)
+    other = F.expr(_least([f"CASE WHEN _at != {j} THEN {a} END" for j, a in enumerate(apart)]))
+    # null, and so 0, for a lone member, a lone cluster and equal points
+    score = F.coalesce(F.try_divide(F.col("_other") - F.col("_own"), F.greatest("_other", "_own")), F.lit(0.0))
+    single = F.col("_own").isNull() | F.col("_other").isNull()
+    sums = (scored.select(*keys, "w", F.col("_at").alias("cluster"), own.alias("_own"), other.alias("_other"))
+            .groupBy(*keys, "cluster").agg(F.sum(F.when(single, 0.0).otherwise(score) * F.col("w")).alias("sil_sum")))
+    return cut_lineage(spread.drop("share").join(sums, [*keys, "cluster"]))
 
 
 def group_scores(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:

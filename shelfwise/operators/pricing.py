@@ -148,8 +148,7 @@ def category_price_ranges(order_item: DataFrame, product: DataFrame, k: int | Da
 
 def assign_lines(lines: DataFrame, clusters: DataFrame) -> DataFrame:
     """Attach the cluster number to each priced line."""
-    table = clusters.select("category", "cluster", "used", F.array(F.col("centre")).alias("centre"))
-    return km.assign(lines, table, ["category"], 1, [price_thousandths(F.col("unit_price"))]).drop("f")
+    return km.assign(lines, clusters, ["category"], 1, [price_thousandths(F.col("unit_price"))]).drop("f")
 
 
 def band_lines(lines: DataFrame, report: DataFrame) -> DataFrame:
@@ -214,21 +213,16 @@ def elbow_by_k(lines: DataFrame, ks: Sequence[int] = SWEEP_KS, max_rounds: int =
         values.unpersist()
 
 
-def optimal_k(scores: DataFrame, lines: DataFrame) -> DataFrame:
+def optimal_k(scores: DataFrame) -> DataFrame:
     """The k with the best mean silhouette per category, the smaller on ties;
-    1 for a category whose prices are all equal.
+    1 for a category whose prices are all equal, which has one cluster at any k.
 
     Scores are rounded to 12 places first, so that equal clusterings reached
     for different k compare equal whatever the order of summation.
     """
-    best = scores.groupBy("category").agg(
-        F.min_by("k", F.struct(-F.round("silhouette", 12), F.col("k"))).alias("best_k"))
-    spread = lines.groupBy("category").agg(
-        (F.min("unit_price") == F.max("unit_price")).alias("flat"))
-    return spread.join(best, "category", "left").select(
-        "category",
-        F.when(F.col("flat") | F.col("best_k").isNull(), F.lit(1)).otherwise(F.col("best_k")).cast("int")
-        .alias("optimal_k"))
+    best = F.min_by("k", F.struct(-F.round("silhouette", 12), F.col("k")))
+    return scores.groupBy("category").agg(
+        F.when(F.max("clusters") == 1, F.lit(1)).otherwise(best).cast("int").alias("optimal_k"))
 
 
 def report_messages(report: DataFrame, topic_suffix: str = "_kmeans") -> DataFrame:

@@ -82,9 +82,7 @@ def category_elbow_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 def category_optimal_k(spark: SparkSession, tables: str) -> DataFrame:
     """``category, optimal_k``: the number of bands that best separates each category."""
-    lines = _lines(spark, tables)
-    scores = cut_lineage(pricing.silhouette_by_k(lines))
-    return pricing.optimal_k(scores, lines)
+    return pricing.optimal_k(pricing.silhouette_by_k(_lines(spark, tables)))
 
 
 def category_optimal_k_batch(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:

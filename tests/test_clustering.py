@@ -41,7 +41,7 @@ def test_silhouette_and_elbow_by_k(spark):
 def test_optimal_k_prefers_smaller_k_on_ties_and_one_for_flat_prices(spark):
     lines = _lines(spark, {"A": PRICES, "FLAT": [5, 5, 5]})
     scores = pricing.silhouette_by_k(lines)
-    got = {r.category: r.optimal_k for r in pricing.optimal_k(scores, lines).collect()}
+    got = {r.category: r.optimal_k for r in pricing.optimal_k(scores).collect()}
     assert got == {"A": 3, "FLAT": 1}
 
 
@@ -99,12 +99,9 @@ def test_price_clusters_match_row_by_row_version(spark, data_root):
         assert sorted(got[cat]) == expected, cat
 
 
-@pytest.mark.parametrize("in_task", [True, False], ids=["in_task", "distributed"])
-def test_silhouette_matches_pairwise_definition(spark, monkeypatch, in_task):
+def test_silhouette_matches_pairwise_definition(spark):
     import random
 
-    if not in_task:
-        monkeypatch.setattr(km, "LOCAL_LIMIT", 0)
 
     rnd = random.Random(7)
     prices = [rnd.choice([5, 7, 8, 20, 21, 40, 41, 42, 90, 100, 100]) for _ in range(60)]
@@ -139,25 +136,25 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert one == many
 
 
-def test_distributed_rounds_match_in_task_solver(spark, monkeypatch):
+def test_sweep_matches_row_by_row_version_for_every_group_and_k(spark):
     import random
 
     rnd = random.Random(5)
     rows = [(g, rnd.randint(0, 40) * 250, rnd.randint(0, 3)) for g in ("x", "y") for _ in range(200)]
-    df = spark.createDataFrame(rows, "g string, a long, b long")
-    values = km.compress(df, ["g"], ["a", "b"]).persist()
-    exact = ["g", "k", "cluster", "used", "centre", "weight", "fmin", "fmax"]
-
-    def run():
-        rows = km.kmeans_sweep(values, ["g"], 2, (2, 3, 5), 10).select(*exact, "wss", "sil_sum").collect()
-        return sorted((tuple(r[:len(exact)]), r.wss, r.sil_sum) for r in rows)
-
-    local = run()
-    monkeypatch.setattr(km, "LOCAL_LIMIT", 0)
-    spread = run()
-    assert [r[0] for r in local] == [r[0] for r in spread]
-    # spreads and silhouette sums are float sums taken in different orders
-    assert [r[1:] for r in local] == [pytest.approx(r[1:], rel=1e-9, abs=1e-9) for r in spread]
+    df = spark.createDataFrame([*rows, ("flat", 7, 7), ("flat", 7, 7)], "g string, a long, b long")
+    found = {}
+    for r in km.kmeans_sweep(km.compress(df, ["g"], ["a", "b"]), ["g"], 2, (2, 3, 5), 10).collect():
+        found.setdefault((r.g, r.k), []).append(r)
+    assert set(found) == {(g, k) for g in ("x", "y", "flat") for k in (2, 3, 5)}
+    assert all([(r.weight, r.wss, r.sil_sum) for r in found["flat", k]] == [(2, 0.0, 0.0)] for k in (2, 3, 5))
+    for (g, k), clusters in found.items():
+        points = [(a, b) for name, a, b in rows if name == g] or [(7, 7), (7, 7)]
+        labels, order, *_ = kmeans_rows(points, k, 10)
+        clusters.sort(key=lambda r: r.cluster)
+        assert [tuple(r.centre) for r in clusters] == order
+        assert [r.weight for r in clusters] == [labels.count(i) for i in range(len(order))]
+        silhouette = sum(r.sil_sum for r in clusters) / len(points)
+        assert silhouette == pytest.approx(silhouette_rows(points, labels), abs=1e-9)
 
 
 def test_join_small_broadcasts_only_within_the_size_bound(spark, capsys):

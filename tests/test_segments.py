@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwise.operators.segments import SEGMENT_FEATURES, five_feature_rows
 from shelfwise.plans import segments
 from tests.brute import kmeans_rows
 
 
 @pytest.mark.parametrize("job,column", [(segments.segment_by_chain, "chain"),
+                                        (segments.segment_by_offer, "offer"),
+                                        (segments.segment_by_market, "market"),
                                         (segments.segment_by_trips, "repeattrips")])
 def test_single_feature_segments_match_row_by_row(spark, data_root, job, column):
     root = f"{data_root.rstrip('/')}/odd"
@@ -30,3 +33,11 @@ def test_five_feature_segment_sizes_add_up(spark, data_root):
     for r in labels:
         counted[r.cluster] = counted.get(r.cluster, 0) + 1
     assert counted == {r.cluster: r.shoppers for r in sizes}
+
+
+def test_five_feature_segments_match_row_by_row(spark, data_root):
+    root = f"{data_root.rstrip('/')}/odd"
+    rows = five_feature_rows(spark.read.parquet(f"{root}/offer_history.parquet")).collect()
+    labels, *_ = kmeans_rows([tuple(r[c] for c in SEGMENT_FEATURES) for r in rows], 6, 10)
+    got = sorted((r.id, r.cluster) for r in segments.shopper_segment_batch(spark, root).collect())
+    assert got == sorted((r.id, label) for r, label in zip(rows, labels))
