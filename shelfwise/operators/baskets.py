@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import export_date
-from shelfwise.session import cut_lineage, join_small
 
 DEFAULT_MIN_SUPPORT = 0.001
 ASSOC_TYPE = "ALSO_BOUGHT"
@@ -157,23 +156,20 @@ def complete_baskets(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """For each basket, the consequents of all rules whose antecedent lies in
     it, less the items already there.
 
-    Rules are grouped by antecedent first (one row per antecedent with its
-    consequents), numbered and checkpointed.  Antecedents are exploded by
-    item and joined to the baskets' items; an antecedent applies when all of
-    its items matched, so the counting shuffle carries one row per (basket,
-    antecedent item) rather than one per rule.  The antecedent tables are
-    broadcast only after a size check.
+    An antecedent is looked up by its rarest item only, so a popular product
+    does not meet every antecedent that contains it; the other items are then
+    tested against the basket.  The planner sizes these joins from the rows
+    it measures at run time.
     """
-    ante = cut_lineage(rules.groupBy("antecedent").agg(F.collect_set("consequent").alias("cons"))
-                       .withColumn("ante_id", F.monotonically_increasing_id()))
-    by_item = ante.select("ante_id", F.explode("antecedent").alias("item"),
-                          F.size("antecedent").alias("need"))
     basket_items = baskets.select("order_id", F.explode("items").alias("item"))
-    hits = join_small(basket_items, by_item, "item")
-    applied = (hits.groupBy("order_id", "ante_id", "need").agg(F.count(F.lit(1)).alias("got"))
-               .where(F.col("got") == F.col("need")))
-    fired = (join_small(applied, ante.select("ante_id", "cons"), "ante_id")
-             .groupBy("order_id").agg(F.flatten(F.collect_list("cons")).alias("suggested")))
+    held = basket_items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+    rarest = (rules.select("antecedent").distinct().withColumn("item", F.explode("antecedent"))
+              .join(held, "item").groupBy("antecedent")
+              .agg(F.min(F.struct("baskets", "item")).alias("least")).select("antecedent", "least.item"))
+    applied = (basket_items.join(rarest, "item").join(baskets.select("order_id", "items"), "order_id")
+               .where(F.size(F.array_except("antecedent", "items")) == 0).select("order_id", "antecedent"))
+    fired = (applied.join(rules.select("antecedent", "consequent"), "antecedent")
+             .groupBy("order_id").agg(F.collect_set("consequent").alias("suggested")))
     out = baskets.join(fired, "order_id", "left")
     suggested = F.coalesce(F.col("suggested"), F.array().cast("array<string>"))
     return out.select("order_id", "items",

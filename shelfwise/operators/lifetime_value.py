@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import cut_lineage, join_small
+
 MONTHS = tuple(f"month_{i}" for i in range(1, 7))
 LABEL = "clv"
 # Settings of the lifetime-value model: iterations, regularisation, L1 share.
@@ -108,17 +110,42 @@ def month_correlation(history: DataFrame, months: Sequence[str] = MONTHS, label:
     return wide.select(rows.alias("r")).select("r.month", "r.rows", "r.corr")
 
 
+def average_ranks(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``cols`` with each value replaced by its rank in the column, equal values
+    sharing their average rank; rows with a null among them are left out.
+
+    Only the counts of distinct values are sorted, over all tasks; each sorted
+    part then adds the rows in the parts before it.  A value that most rows
+    hold is thus one counted row.
+    """
+    numbers = rows.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols]))
+    counted = (numbers.select(cells.alias("cell")).select("cell.*")
+               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    ordered = cut_lineage(counted.orderBy("column", "value").withColumn("part", F.spark_partition_id()))
+    parts = ordered.groupBy("column", "part").agg(F.sum("n").alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy("column").orderBy("part")) - F.col("total")
+    upto = F.sum("n").over(Window.partitionBy("column", "part").orderBy("value"))
+    ranks = cut_lineage(ordered.join(parts.select("column", "part", earlier.alias("earlier")), ["column", "part"])
+                        .select("column", "value", (F.col("earlier") + upto - (F.col("n") - 1) / 2).alias("rank")))
+    for c in cols:
+        of_column = ranks.where(F.col("column") == c).select(F.col("value").alias(c), F.col("rank").alias("_rank"))
+        numbers = join_small(numbers, of_column, c).withColumn(c, F.col("_rank")).drop("_rank")
+    return numbers.select(*cols)
+
+
 def correlation_matrix(rows: DataFrame, cols: Sequence[str], method: str = "pearson") -> DataFrame:
     """``col_a, col_b, corr`` for every ordered pair of ``cols``.
 
-    MLlib computes the matrix on executors (Spearman ranks each column with a
-    distributed sort, ties sharing their average rank); the result is a
-    ``len(cols)``-square matrix whatever the row count.  NaN (a constant
+    MLlib computes the matrix on executors (for Spearman, of the average
+    ranks); the result is a ``len(cols)``-square matrix whatever the row count.  NaN (a constant
     column) becomes null.
     """
     cols = list(cols)
+    if method == "spearman":
+        rows = average_ranks(rows, cols)
     vec = assemble_features(rows.select(*[F.col(c).cast("double").alias(c) for c in cols]), cols, "v")
-    matrix = Correlation.corr(vec, "v", method).head()[0].toArray()
+    matrix = Correlation.corr(vec, "v", "pearson").head()[0].toArray()
     spark = rows.sparkSession
     data = []
     for i, a in enumerate(cols):

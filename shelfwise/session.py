@@ -104,20 +104,31 @@ def estimated_row_bytes(schema: T.DataType) -> int:
     return 8
 
 
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and their size in bytes, with arrays at their real lengths."""
+    arrays = [f for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
+    flat = T.StructType([f for f in df.schema.fields if f not in arrays])
+    lengths = [F.coalesce(F.sum(F.size(F.col(f"`{f.name}`"))), F.lit(0)) for f in arrays]
+    rows, *elements = df.agg(F.count(F.lit(1)), *lengths).first()
+    size = rows * (estimated_row_bytes(flat) + 16 * len(arrays))
+    return rows, size + sum(n * estimated_row_bytes(f.dataType.elementType) for n, f in zip(elements, arrays))
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_ROW_LIMIT, rows: int | None = None,
                max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only when it is proven small.
 
-    The small side is counted first (callers that already know its row count
-    pass ``rows``); it is broadcast when both its row count and its estimated
-    size (rows times ``estimated_row_bytes``) are within the limits.
+    The small side is counted first, with the lengths of its arrays; callers
+    that already know its row count, and have no arrays in it, pass ``rows``.
+    It is broadcast when both its row count and its size are within the limits.
     Otherwise the join is left to the planner, which shuffles both sides and
     splits skewed partitions under AQE.
     """
+    size = (rows or 0) * estimated_row_bytes(small.schema)
     if rows is None:
-        rows = small.count()
-    if rows <= max_rows and rows * estimated_row_bytes(small.schema) <= max_bytes:
+        rows, size = measured_size(small)
+    if rows <= max_rows and size <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

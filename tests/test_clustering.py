@@ -175,6 +175,15 @@ def test_join_small_broadcasts_only_within_the_size_bound(spark, capsys):
     assert sorted(r.k for r in beyond.collect()) == sorted(r.k for r in within.collect()) == list(range(10))
 
 
+def test_measured_size_counts_long_arrays(spark):
+    from shelfwise.session import measured_size
+
+    short = spark.range(3).select("id", F.array(F.lit(1)).alias("a.b"))
+    long = spark.range(3).select("id", F.sequence(F.lit(1), F.lit(1000)).alias("a.b"))
+    assert measured_size(short)[0] == measured_size(long)[0] == 3
+    assert measured_size(long)[1] - measured_size(short)[1] == 3 * 999 * 8
+
+
 def test_monthly_band_trend_matches_row_by_row_version(spark, data_root):
     from shelfwise.sources.tables import load_table
 

@@ -40,6 +40,14 @@ def test_correlations(spark):
     assert spearman[("a", "c")] == pytest.approx(np.corrcoef([1, 2, 3, 4], [4, 2.5, 2.5, 1])[0, 1])
 
 
+def test_ranks_where_most_rows_hold_one_value(spark):
+    values = [0] * 400 + [5, 3, 3, 9, -1]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "spend int, n int").repartition(5)
+    got = {r.n: r.spend for r in lv.average_ranks(df, ["spend", "n"]).collect()}
+    ranks = [sum(o < v for o in values) + (values.count(v) + 1) / 2 for v in values]
+    assert got == {i + 1.0: rank for i, rank in enumerate(ranks)}
+
+
 def test_month_correlation_is_null_for_constant_columns(spark):
     df = spark.createDataFrame([(1, 5, 1, 1, 1, 1, 10), (2, 5, 2, 2, 2, 2, 20), (3, 5, 3, None, 3, 3, 30)],
                                "month_1 int, month_2 int, month_3 int, month_4 int, month_5 int, month_6 int, clv int")
