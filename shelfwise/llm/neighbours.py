@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by inner product over a neighbour graph.
 
-The graph is built by NN-descent: every vector keeps its ``degree`` best
+The graph is built by NN-descent: every vector keeps its ``DEGREE`` best
 neighbours so far, meets the neighbours of its neighbours in a Spark join, and
-keeps the better ones.  It starts from neighbours within cells of similar
-vectors.  A query searches greedily: it moves on from the ``beam`` best vectors
-found so far to their neighbours, a few rounds long.
+keeps the better ones, until hardly any link changes.  Vectors that have met at
+a common neighbour do not meet there again.  It starts from neighbours within
+cells of similar vectors.  A query searches greedily: it moves on from the
+``BEAM`` best vectors found so far to their neighbours, until it has moved on
+from all of them.
 
 Inner products become angles by one more coordinate that brings all vectors to
 the same length; the returned scores are exact inner products of the original
@@ -27,10 +29,11 @@ from shelfwise.llm import blocks as B
 DEGREE = 32
 CELL = 3000
 CELL_ROUNDS = 8
-DESCENTS = 2
-PROPOSALS = 4
+# Share of new links below which the graph is finished.
+CHANGED = 0.001
 BEAM = 160
-SEARCH_ROUNDS = 3
+# Proposed links that a task holds before it drops all but the best of each vector.
+HELD_LINKS = 3_000_000
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -50,34 +53,33 @@ def matrix(column: pd.Series, kind: str = "f8") -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=kind).reshape(len(column), -1)
 
 
-def best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
-    """The ``most`` highest scores of each owner, ties to the smaller other; each pair once."""
-    order = np.lexsort((other, -score, owner))
-    owner, other, score = owner[order], other[order], score[order]
-    pair = np.lexsort((other, owner))
-    again = pair[1:][(owner[pair[1:]] == owner[pair[:-1]]) & (other[pair[1:]] == other[pair[:-1]])]
-    keep = np.ones(len(owner), dtype=bool)
-    keep[again] = False
-    owner, other, score = owner[keep], other[keep], score[keep]
-    heads = np.flatnonzero(np.diff(owner, prepend=~owner[:1]))
-    rank = np.arange(len(owner)) - np.repeat(heads, np.diff(heads, append=len(owner)))
-    keep = rank < most
-    return owner[keep], other[keep], score[keep], rank[keep]
+def best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, fresh: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and ranks of the ``most`` highest scores of each owner, ties to the smaller other.
+
+    Each pair counts once, by a row that is not ``fresh`` if it has one.
+    """
+    order = np.lexsort((-score, fresh, other, owner))
+    a, b = owner[order], other[order]
+    order = order[(np.diff(a, prepend=~a[:1]) != 0) | (np.diff(b, prepend=~b[:1]) != 0)]
+    order = order[np.lexsort((other[order], -score[order], owner[order]))]
+    heads = np.flatnonzero(np.diff(owner[order], prepend=~owner[order[:1]]))
+    rank = np.arange(len(order)) - np.repeat(heads, np.diff(heads, append=len(order)))
+    return order[rank < most], rank[rank < most]
 
 
 def _best_rows(rows: pd.DataFrame) -> pd.DataFrame:
-    owner, other, score, _ = best(*(rows[c].to_numpy() for c in ("id", "other", "score")), DEGREE)
-    return pd.DataFrame({"id": owner, "other": other, "score": score})
+    return rows.iloc[best(*(rows[c].to_numpy() for c in ("id", "other", "score", "fresh")), DEGREE)[0]][
+        ["id", "other", "score", "fresh"]]
 
 
 def _top_links(links: DataFrame, groups: int) -> DataFrame:
-    """The ``DEGREE`` best links of each vector, as ``id, other, score``."""
+    """The ``DEGREE`` best links of each vector, as ``id, other, score, fresh``."""
     return B.stored(links.groupBy(F.pmod(F.xxhash64("id"), F.lit(groups)).alias("g"))
-                    .applyInPandas(_best_rows, "id long, other long, score float"), "graph")
+                    .applyInPandas(_best_rows, "id long, other long, score float, fresh boolean"), "graph")
 
 
 def neighbour_graph(vectors: DataFrame, seed: int = 5) -> DataFrame:
-    """``id, other, score``: links of each vector to those at the smallest angle."""
+    """``id, other, score, fresh``: links of each vector to those at the smallest angle."""
     groups = B.shuffle_groups(vectors)
     norm = F.pandas_udf(lambda v: pd.Series(np.linalg.norm(matrix(v), axis=1)), "double")
     total, longest = vectors.agg(F.count(F.lit(1)), F.max(norm("vector"))).first()
@@ -113,49 +115,65 @@ def neighbour_graph(vectors: DataFrame, seed: int = 5) -> DataFrame:
     # cells that turn out large, as with many equal vectors, are dealt out at random
     sizes = dealt.groupBy("round", "code").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("parts"))
     cell = dealt.join(sizes, ["round", "code"]).withColumn("part", F.pmod(F.xxhash64("id", "round"), "parts"))
-    links = _top_links(cell.groupBy("round", "code", "part").applyInPandas(in_cell, "id long, other long, score float"), groups)
+    links = _top_links(cell.groupBy("round", "code", "part").applyInPandas(in_cell, "id long, other long, score float")
+                       .withColumn("fresh", F.lit(True)), groups)
 
     short = F.pandas_udf(lambda v: pd.Series([x.tobytes() for x in lifted(v).astype("f2")]), "binary")
     directions = vectors.select("id", short("vector").alias("vector"))
 
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        """Better neighbours for the vectors that meet at the same one."""
-        rows = rows.sort_values("pivot", kind="stable")
-        ids, worst, x = rows["id"].to_numpy(), rows["worst"].to_numpy("f4"), matrix(rows["vector"], "f2").astype("f4")
-        cuts = np.flatnonzero(np.diff(rows["pivot"].to_numpy(), prepend=-1, append=-1))
-        owner, other, score = [], [], []
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            k = min(PROPOSALS, b - a - 1)
-            if k:
-                near = x[a:b] @ x[a:b].T
-                np.fill_diagonal(near, -2)
-                top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-                value = np.take_along_axis(near, top, axis=1)
-                i, j = np.nonzero(value > worst[a:b, None])
-                owner.append(ids[a + i])
-                other.append(ids[a + top[i, j]])
-                score.append(value[i, j])
-        if not owner:
-            return pd.DataFrame({"id": [], "other": [], "score": []})
-        found = best(np.concatenate(owner), np.concatenate(other), np.concatenate(score), DEGREE)
-        return pd.DataFrame({"id": found[0], "other": found[1], "score": found[2]})
-
-    for _ in range(DESCENTS):
-        worst = links.groupBy("id").agg(F.min("score").alias("worst"))
-        meetings = both_ways(links).select(F.col("id").alias("pivot"), F.col("other").alias("id"))
-        better = (meetings.join(directions.join(worst, "id"), "id")
-                  .groupBy(F.pmod(F.xxhash64("pivot"), F.lit(groups)).alias("g"))
-                  .applyInPandas(meet, "id long, other long, score float"))
-        links = _top_links(links.union(better), groups)
+    def meet(pivots: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        """Better neighbours for the vectors that meet at the same one; one of each two has just come there."""
+        held = held.sort_values("id")
+        ids, worst, x = held["id"].to_numpy(), held["worst"].to_numpy("f4").copy(), matrix(held["vector"], "f2").astype("f4")
+        owner, other, score = [np.empty(0, dtype="i8")], [np.empty(0, dtype="i8")], [np.empty(0, dtype="f4")]
+
+        def narrow() -> None:
+            found = [np.concatenate(c) for c in (owner, other, score)]
+            top, rank = best(*found, np.ones(len(found[0]), dtype=bool), DEGREE)
+            for column, values in zip((owner, other, score), found):
+                column[:] = [values[top]]
+            last = top[rank == DEGREE - 1]
+            worst[found[0][last]] = found[2][last]
+
+        n = 0
+        for new, known in zip(pivots["new"], pivots["known"]):
+            at = np.searchsorted(ids, np.concatenate([new, known]).astype("i8"))
+            near = x[at] @ x[at].T
+            near[len(new):, len(new):] = -2
+            np.fill_diagonal(near, -2)
+            i, j = np.nonzero(near > worst[at, None])
+            owner.append(at[i])
+            other.append(at[j])
+            score.append(near[i, j])
+            n += len(i)
+            if n > HELD_LINKS:
+                narrow()
+                n = 0
+        narrow()
+        return pd.DataFrame({"id": ids[owner[0]], "other": ids[other[0]], "score": score[0], "fresh": True})
+
+    while links.where("fresh").count() > CHANGED * DEGREE * total:
+        # a vector with free places takes any neighbour
+        worst = links.groupBy("id").agg(F.when(F.count(F.lit(1)) < DEGREE, -1.5).otherwise(F.min("score")).alias("worst"))
+        pivots = B.stored(both_ways(links).groupBy(F.col("id").alias("pivot")).agg(
+            F.collect_list(F.when(F.col("fresh"), F.col("other"))).alias("new"),
+            F.collect_list(F.when(~F.col("fresh"), F.col("other"))).alias("known")).where(F.size("new") > 0)
+            .withColumn("g", F.pmod(F.xxhash64("pivot"), F.lit(groups))), "meetings")
+        # each group of meetings gets a vector once
+        guests = pivots.select(F.col("g").alias("room"), F.explode(F.concat("new", "known")).alias("id")).distinct()
+        better = (pivots.groupBy("g").cogroup(guests.join(directions.join(worst, "id"), "id").groupBy("room"))
+                  .applyInPandas(meet, "id long, other long, score float, fresh boolean"))
+        links = _top_links(links.withColumn("fresh", F.lit(False)).union(better), groups)
     return links
 
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Links of each vector with its neighbours and with the ``DEGREE`` best that have it as neighbour."""
-    back = links.select(F.col("other").alias("id"), F.col("id").alias("other"), "score")
+    back = links.select(F.col("other").alias("id"), F.col("id").alias("other"), "score", "fresh")
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other"))
-    return links.select("id", "other", "score").union(
-        back.withColumn("r", rank).where(F.col("r") <= DEGREE).drop("r")).dropDuplicates(["id", "other"])
+    return links.select("id", "other", "fresh").union(
+        back.withColumn("r", rank).where(F.col("r") <= DEGREE).select("id", "other", "fresh")).groupBy("id", "other").agg(
+        F.max("fresh").alias("fresh"))
 
 
 def search(vectors: DataFrame, links: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame:
@@ -185,20 +203,19 @@ def search(vectors: DataFrame, links: DataFrame, queries: DataFrame, most: int =
         return pd.concat(out)
 
     def narrowed(rows: pd.DataFrame) -> pd.DataFrame:
-        query, other, score, rank = best(*(rows[c].to_numpy() for c in ("query", "id", "score")), BEAM)
-        return pd.DataFrame({"query": query, "id": other, "score": score, "rank": rank + 1})
+        top, rank = best(*(rows[c].to_numpy() for c in ("query", "id", "score", "fresh")), BEAM)
+        return rows.iloc[top][["query", "id", "score", "fresh"]].assign(rank=rank + 1)
 
-    frontier = asked.select("query", F.col("query").alias("id"))
-    beam, expanded = None, frontier
-    for _ in range(SEARCH_ROUNDS):
+    frontier, beam = asked.select("query", F.col("query").alias("id")), None
+    while beam is None or not frontier.isEmpty():
         reached = (frontier.join(graph, "id").select("query", F.explode("others").alias("id")).where("query != id")
                    .groupBy("query", group("id").alias("g")).agg(F.collect_set("id").alias("ids")).join(asked, "query"))
-        found = reached.groupBy("g").cogroup(shards.groupBy("g")).applyInPandas(scored, "query long, id long, score double")
-        known = found if beam is None else found.union(beam.select("query", "id", "score"))
+        found = (reached.groupBy("g").cogroup(shards.groupBy("g")).applyInPandas(scored, "query long, id long, score double")
+                 .withColumn("fresh", F.lit(True)))
+        known = found if beam is None else found.union(beam.select("query", "id", "score", F.lit(False)))
         beam = B.stored(known.groupBy(group("query").alias("g"))
-                        .applyInPandas(narrowed, "query long, id long, score double, rank int"), "beam")
-        frontier = beam.select("query", "id").join(expanded, ["query", "id"], "left_anti")
-        expanded = expanded.union(frontier)
+                        .applyInPandas(narrowed, "query long, id long, score double, fresh boolean, rank int"), "beam")
+        frontier = beam.where("fresh").select("query", "id")
     return beam.where(F.col("rank") <= most).select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
 
 

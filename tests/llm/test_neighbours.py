@@ -29,3 +29,11 @@ def test_recall_scores_and_left_out_vectors(spark):
 def test_no_usable_vectors_give_no_rows(spark):
     empty = spark.createDataFrame([(20, None)], "vec_id long, embedding array<double>")
     assert neighbours.nearest(empty, lambda i: i % 20 == 0).count() == 0
+
+
+def test_search_follows_links_as_far_as_they_lead(spark):
+    rows = spark.createDataFrame([(i, [i + 1.0, 1.0]) for i in range(8)], "vec_id long, embedding array<double>")
+    chain = spark.createDataFrame([(i, i + 1, 1.0, True) for i in range(7)], "id long, other long, score float, fresh boolean")
+    vectors = neighbours.usable(rows)
+    found = neighbours.search(vectors, chain, vectors.where("id = 0").select("id"), most=3).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [7, 6, 5]
