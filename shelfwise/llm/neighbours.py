@@ -4,7 +4,8 @@ The graph is built by NN-descent: every vector keeps its ``DEGREE`` best
 neighbours so far, meets the neighbours of its neighbours in a Spark join, and
 keeps the better ones, until hardly any link changes.  Vectors that have met at
 a common neighbour do not meet there again.  It starts from neighbours within
-cells of similar vectors.  A query searches greedily: it moves on from the
+cells of similar vectors, cut around the mean direction, and within cells drawn
+at random, which link vectors that are like no others.  A query searches greedily: it moves on from the
 ``BEAM`` best vectors found so far to their neighbours, until it has moved on
 from all of them.
 
@@ -90,12 +91,19 @@ def neighbour_graph(vectors: DataFrame, seed: int = 5) -> DataFrame:
         x = matrix(column) / longest
         return np.column_stack([x, np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1)))])
 
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = [lifted(batch["vector"]).sum(axis=0) for batch in batches if len(batch)]
+        if own:
+            yield pd.DataFrame({"sum": [np.sum(own, axis=0)]})
+
+    centre = sum(np.array(r["sum"]) for r in vectors.mapInPandas(summed, "sum array<double>").collect()) / max(total, 1)
+
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = lifted(batch["vector"])
             sides = np.random.default_rng(seed).standard_normal((CELL_ROUNDS, x.shape[1], bits))
-            for k, planes in enumerate(sides):
-                code = (x @ planes > 0) @ (1 << np.arange(bits)) if bits else np.zeros(len(x), dtype="i8")
+            for k, planes in enumerate([*sides, sides[0][:, :0]]):
+                code = ((x - centre) @ planes > 0) @ (1 << np.arange(planes.shape[1]))
                 yield pd.DataFrame({"round": k, "code": code, "id": batch["id"],
                                     "vector": [v.tobytes() for v in x.astype("f4")]})
 
@@ -112,7 +120,7 @@ def neighbour_graph(vectors: DataFrame, seed: int = 5) -> DataFrame:
         return pd.concat(out) if out else pd.DataFrame({"id": [], "other": [], "score": []})
 
     dealt = vectors.mapInPandas(cells, "round int, code long, id long, vector binary")
-    # cells that turn out large, as with many equal vectors, are dealt out at random
+    # cells that turn out large, as with many equal vectors or without planes, are dealt out at random
     sizes = dealt.groupBy("round", "code").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("parts"))
     cell = dealt.join(sizes, ["round", "code"]).withColumn("part", F.pmod(F.xxhash64("id", "round"), "parts"))
     links = _top_links(cell.groupBy("round", "code", "part").applyInPandas(in_cell, "id long, other long, score float")

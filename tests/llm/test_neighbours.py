@@ -37,3 +37,11 @@ def test_search_follows_links_as_far_as_they_lead(spark):
     vectors = neighbours.usable(rows)
     found = neighbours.search(vectors, chain, vectors.where("id = 0").select("id"), most=3).orderBy("rank").collect()
     assert [r.vec_id for r in found] == [7, 6, 5]
+
+
+def test_vector_opposite_to_all_others_has_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 20)
+    x = np.random.default_rng(4).standard_normal((300, 8)) * 0.01 + np.eye(8)[0]
+    x[0] = -np.eye(8)[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(rows, lambda i: i == 0).count() == 20
