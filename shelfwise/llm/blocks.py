@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from shelfwise.session import scratch_path
 
@@ -40,6 +40,20 @@ def raw_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key().alias("doc"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("raw"))
 
 
+def text_marks(texts: list[bytes]) -> np.ndarray:
+    """Hashes that tell texts with one id apart, equal to Spark's ``xxhash64`` of the bytes."""
+    return np.fromiter((xxh64_intdigest(raw, 42) for raw in texts), dtype="u8", count=len(texts)).view("i8")
+
+
+def key_ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The place of each pair among the distinct pairs in order."""
+    order = np.lexsort((second, first))
+    a, b = first[order], second[order]
+    out = np.empty(len(order), dtype="i8")
+    out[order] = np.cumsum((np.diff(a, prepend=a[:1]) != 0) | (np.diff(b, prepend=b[:1]) != 0))
+    return out
+
+
 def blocks(batches: Iterator[pd.DataFrame], size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Documents and texts in blocks of about ``size`` bytes, or one longer text."""
     docs: list[int] = []

@@ -15,8 +15,8 @@ strings have their anchor at the same place.
 
 Seeds and surroundings are compared by 64-bit hashes within a group, the tuples
 of the second step by their bytes.  Documents are ordered by id, null last, and
-strings never cross documents.  Rows that share an id are taken for copies of
-one document.  Null and short texts lose nothing.
+then by a hash of the text; strings never cross documents.  Only rows equal in
+both are taken for copies of one document.  Null and short texts lose nothing.
 """
 
 from __future__ import annotations
@@ -84,18 +84,20 @@ def anchors(ids: np.ndarray, texts: list[bytes], length: int) -> dict[str, np.nd
             "place": anchor - (np.cumsum(sizes) - sizes)[owner]}
 
 
-def firsts(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether each entry is the earliest of its key."""
-    order = np.lexsort((places, ids, keys))
-    out = np.zeros(len(keys), dtype=bool)
-    out[order[np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))]] = True
+def firsts(keys: np.ndarray, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each entry is the earliest of its key, or the same place in a copy of that text."""
+    order = np.lexsort((places, texts, keys))
+    heads = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    first = np.repeat(order[heads], np.diff(heads, append=len(order)))
+    out = np.empty(len(keys), dtype=bool)
+    out[order] = (texts[order] == texts[first]) & (places[order] == places[first])
     return out
 
 
 def induced_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Strings around the anchors of a group that also start earlier: ``doc`` and string ``start``."""
-    rows = rows.sort_values(["doc", "place"], kind="stable").drop_duplicates(["doc", "place"])
-    names, doc, place = (rows[c].to_numpy() for c in ("name", "doc", "place"))
+    """Strings around the anchors of a group that also start earlier: ``doc``, ``mark`` and string ``start``."""
+    rows = rows.sort_values(["doc", "mark", "place"], kind="stable").drop_duplicates(["doc", "mark", "place"])
+    names, doc, mark, place = (rows[c].to_numpy() for c in ("name", "doc", "mark", "place"))
     before, after = (rows[c].to_numpy("i8") for c in ("before", "after"))
     left = length - SEED
     around = np.frombuffer(b"".join(rows["bytes"]), dtype="u1").reshape(len(rows), left + length)
@@ -116,12 +118,12 @@ def induced_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         own = np.flatnonzero((after <= back) & (back <= before))
         _, first, kind = np.unique(behind[own] * len(rows) + ahead[own], return_index=True, return_inverse=True)
         again = own[first[kind] != np.arange(len(own))]
-        found.append((doc[again], place[again] - back))
-    return pd.DataFrame({"doc": np.concatenate([d for d, _ in found]), "start": np.concatenate([s for _, s in found])})
+        found.append((doc[again], mark[again], place[again] - back))
+    return pd.DataFrame({c: np.concatenate(values) for c, values in zip(("doc", "mark", "start"), zip(*found))})
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc, spans``: lists of byte runs covered by strings that also start earlier."""
+    """``doc, mark, spans``: by id and hash of a text, lists of byte runs covered by strings that also start earlier."""
     texts = B.raw_texts(docs)
     groups = B.shuffle_groups(docs)
 
@@ -132,7 +134,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 continue
             owner = found["owner"]
             key = B.mixed(found["name"] + B.mixed(found["around"]))
-            known = ~firsts(key, ids[owner], found["place"])  # repeats within the block
+            marks = B.text_marks(raws)
+            known = ~firsts(key, B.key_ranks(ids, marks)[owner], found["place"])  # repeats within the block
             block = TaskContext.get().partitionId() << 24 | number
             group = np.where(known, groups + block % groups, (found["name"] % np.uint64(groups)).astype("i8"))
             order = np.argsort(group, kind="stable")
@@ -145,12 +148,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     "names": [b"" if known[at[0]] else found["name"][at].tobytes()],
                     "around": [b"" if known[at[0]] else found["around"][at].tobytes()],
                     "ids": [np.diff(ids[owner[at[heads]]], prepend=0).tobytes()],
+                    "marks": [marks[owner[at[heads]]].tobytes()],
                     "counts": [B.pack(np.diff(heads, append=len(at)))], "places": [B.pack(found["place"][at])],
                     "reach": [np.stack([found["before"][at], found["after"][at]]).astype("u1").tobytes()]})
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         """Repeats among equal names, and the anchors that the second step has to sort."""
-        ids = [np.repeat(np.cumsum(np.frombuffer(i, dtype="i8")), B.unpack(c)) for i, c in zip(rows["ids"], rows["counts"])]
+        counts = [B.unpack(c) for c in rows["counts"]]
+        doc_ids, doc_marks = [np.cumsum(np.frombuffer(i, dtype="i8")) for i in rows["ids"]], [np.frombuffer(m, dtype="i8") for m in rows["marks"]]
+        ranks = np.split(B.key_ranks(np.concatenate(doc_ids), np.concatenate(doc_marks)), np.cumsum([len(c) for c in counts])[:-1])
+        ids, marks, texts = ([np.repeat(v, c) for v, c in zip(column, counts)] for column in (doc_ids, doc_marks, ranks))
         sizes = [len(i) for i in ids]
         places = [B.unpack(p).astype("i8") for p in rows["places"]]
         reach = [np.frombuffer(r, dtype="u1").reshape(2, -1) for r in rows["reach"]]
@@ -160,7 +167,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if part:
             all_names = np.concatenate([names[k] for k in part])
             around = np.frombuffer(b"".join(rows["around"].iloc[k] for k in part), dtype="u8")
-            first = firsts(B.mixed(all_names + B.mixed(around)), np.concatenate([ids[k] for k in part]),
+            first = firsts(B.mixed(all_names + B.mixed(around)), np.concatenate([texts[k] for k in part]),
                            np.concatenate([places[k] for k in part]))
             _, kind = np.unique(all_names, return_inverse=True)
             several = first & (np.bincount(kind, first)[kind] > 1)
@@ -176,54 +183,59 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 if len(more):
                     more["name"], more["place"] = names[k][u], places[k][u]
                     more["before"], more["after"] = reach[k][0][u], reach[k][1][u]
-                out.append((block, ids[k][r].tobytes(), B.pack(again.ravel()), ids[k][u].tobytes(), more.tobytes()))
-        return pd.DataFrame(out, columns=["block", "ids", "runs", "open_ids", "open"])
+                out.append((block, ids[k][r].tobytes(), marks[k][r].tobytes(), B.pack(again.ravel()), ids[k][u].tobytes(),
+                            marks[k][u].tobytes(), more.tobytes()))
+        return pd.DataFrame(out, columns=["block", "ids", "marks", "runs", "open_ids", "open_marks", "open"])
 
     def by_document(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = np.concatenate([np.frombuffer(i, dtype="i8") for i in rows["ids"]])
+        ids, marks, open_ids, open_marks = (np.concatenate([np.frombuffer(i, dtype="i8") for i in rows[c]])
+                                            for c in ("ids", "marks", "open_ids", "open_marks"))
         runs = np.concatenate([B.unpack(r).reshape(2, -1).astype("i8") for r in rows["runs"]], axis=1)
-        open_ids = np.concatenate([np.frombuffer(i, dtype="i8") for i in rows["open_ids"]])
         more = np.concatenate([np.frombuffer(o, dtype=ANCHOR) for o in rows["open"]])
-        order, late = np.lexsort((runs[0], ids)), np.argsort(open_ids, kind="stable")
-        ids, runs, open_ids, more = ids[order], runs[:, order], open_ids[late], more[late]
+        all_ids, all_marks = np.concatenate([ids, open_ids]), np.concatenate([marks, open_marks])
+        text = B.key_ranks(all_ids, all_marks)
+        _, example = np.unique(text, return_index=True)
+        text, open_text = text[:len(ids)], text[len(ids):]
+        order, late = np.lexsort((runs[0], text)), np.argsort(open_text, kind="stable")
+        text, runs, open_text, more = text[order], runs[:, order], open_text[late], more[late]
         out = []
-        for doc in np.union1d(ids, open_ids).tolist():
-            a, b = np.searchsorted(ids, doc), np.searchsorted(ids, doc, side="right")
-            c, d = np.searchsorted(open_ids, doc), np.searchsorted(open_ids, doc, side="right")
-            out.append((doc, np.ascontiguousarray(join_runs(runs[:, a:b])).tobytes(), more[c:d].tobytes()))
-        return pd.DataFrame(out, columns=["doc", "spans", "open"])
+        for k, (doc, mark) in enumerate(zip(all_ids[example].tolist(), all_marks[example].tolist())):
+            a, b = np.searchsorted(text, k), np.searchsorted(text, k, side="right")
+            c, d = np.searchsorted(open_text, k), np.searchsorted(open_text, k, side="right")
+            out.append((doc, mark, np.ascontiguousarray(join_runs(runs[:, a:b])).tobytes(), more[c:d].tobytes()))
+        return pd.DataFrame(out, columns=["doc", "mark", "spans", "open"])
 
     named = (texts.mapInPandas(name, "group long, block long, known boolean, names binary, around binary, ids binary, "
-                                     "counts binary, places binary, reach binary")
-             .groupBy("group").applyInPandas(settle, "block long, ids binary, runs binary, open_ids binary, open binary"))
-    settled = B.stored(named.groupBy("block").applyInPandas(by_document, "doc long, spans binary, open binary"), "anchors")
+                                     "marks binary, counts binary, places binary, reach binary")
+             .groupBy("group").applyInPandas(settle, "block long, ids binary, marks binary, runs binary, "
+                                                    "open_ids binary, open_marks binary, open binary"))
+    settled = B.stored(named.groupBy("block").applyInPandas(by_document, "doc long, mark long, spans binary, open binary"), "anchors")
 
     def tuples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         left = length - SEED
         for batch in batches:
-            for doc, raw, more in zip(batch["doc"], batch["raw"], batch["open"]):
+            for doc, mark, raw, more in zip(batch["doc"], batch["mark"], batch["raw"], batch["open"]):
                 rows = np.frombuffer(more, dtype=ANCHOR)
                 padded = bytes(left) + raw + bytes(length)
                 places = rows["place"].astype("i8")
-                if len(places) and places.max() + SEED > len(raw):
-                    continue  # an anchor of another text with this id
                 yield pd.DataFrame({"group": (rows["name"] % np.uint64(groups)).astype("i8"), "name": rows["name"].view("i8"),
-                                    "doc": doc, "place": places, "before": rows["before"].astype("i4"),
+                                    "doc": doc, "mark": mark, "place": places, "before": rows["before"].astype("i4"),
                                     "after": rows["after"].astype("i4"),
                                     "bytes": [padded[p:p + left + length] for p in places.tolist()]})
 
     def windows(rows: pd.DataFrame) -> pd.DataFrame:
-        found = induced_repeats(rows, length).sort_values(["doc", "start"])
-        doc, start = found["doc"].to_numpy(), found["start"].to_numpy()
-        heads = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
-        return pd.DataFrame({"doc": doc[heads], "spans": [B.cover(s, length).tobytes()
+        found = induced_repeats(rows, length).sort_values(["doc", "mark", "start"])
+        doc, mark, start = (found[c].to_numpy() for c in ("doc", "mark", "start"))
+        heads = np.flatnonzero((np.diff(doc, prepend=~doc[:1]) != 0) | (np.diff(mark, prepend=~mark[:1]) != 0))
+        return pd.DataFrame({"doc": doc[heads], "mark": mark[heads], "spans": [B.cover(s, length).tobytes()
                                                           for s in np.split(start, heads[1:])] if len(doc) else []})
 
-    recurring = (settled.where(F.length("open") > 0).select("doc", "open").join(texts, "doc")
-                 .mapInPandas(tuples, "group long, name long, doc long, place long, before int, after int, bytes binary")
-                 .groupBy("group").applyInPandas(windows, "doc long, spans binary"))
-    return (settled.select("doc", "spans").where(F.length("spans") > 0).union(recurring)
-            .groupBy("doc").agg(F.collect_list("spans").alias("spans")))
+    recurring = (settled.where(F.length("open") > 0).select("doc", "mark", "open")
+                 .join(texts.withColumn("mark", F.xxhash64("raw")), ["doc", "mark"])
+                 .mapInPandas(tuples, "group long, name long, doc long, mark long, place long, before int, after int, bytes binary")
+                 .groupBy("group").applyInPandas(windows, "doc long, mark long, spans binary"))
+    return (settled.select("doc", "mark", "spans").where(F.length("spans") > 0).union(recurring)
+            .groupBy("doc", "mark").agg(F.collect_list("spans").alias("spans")))
 
 
 def join_runs(runs: np.ndarray) -> np.ndarray:
@@ -254,7 +266,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     cut_out = F.pandas_udf(cut, "kept binary, n_bytes long, n_removed long, n_spans long")
-    spans = repeated_spans(docs, length).withColumnRenamed("doc", "_doc")
-    joined = docs.select("doc_id", "text", B.doc_key().alias("_doc")).join(spans, "_doc", "left")
+    spans = repeated_spans(docs, length).withColumnsRenamed({"doc": "_doc", "mark": "_mark"})
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    joined = (docs.select("doc_id", "text", B.doc_key().alias("_doc"), F.xxhash64(raw).alias("_mark"))
+              .join(spans, ["_doc", "_mark"], "left"))
     return joined.select("doc_id", cut_out(raw, F.col("spans")).alias("c")).select("doc_id", "c.*")

@@ -9,8 +9,8 @@ known by a 56-bit hash of its path inside the group; with groups of two million
 suffixes, a wrong match takes some ten billion windows.
 
 Documents are compared by id, null last; windows never cross documents.  Rows
-that share an id are taken for copies of one document: what is removed from one
-is removed from all.  Null texts and texts without words lose nothing.
+that share an id, or have none, are not compared with each other, and each loses
+only what its own text repeats.  Null texts and texts without words lose nothing.
 """
 
 from __future__ import annotations
@@ -54,10 +54,10 @@ def prefix_groups(texts: DataFrame, most: int = GROUP_SUFFIXES) -> tuple[np.ndar
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc, spans``: word runs that windows of documents with smaller ids cover.
+    """``doc, mark, spans``: word runs that windows of documents with smaller ids cover.
 
-    ``spans`` holds 64-bit pairs of first word and end.  Documents without such
-    runs have no row.
+    ``mark`` is a hash of the text.  ``spans`` holds 64-bit pairs of first word
+    and end.  Texts without such runs have no row.
     """
     texts = B.raw_texts(docs)
     first_group, n_groups = prefix_groups(texts)
@@ -69,6 +69,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             at = B.inside(sizes, window)
             if not len(at):
                 continue
+            marks = B.text_marks(raws)
             owner = np.repeat(np.arange(len(ids)), sizes)[at]
             start = at - (np.cumsum(sizes) - sizes)[owner]
             node = B.run_hashes(hashes, window)[at]
@@ -87,14 +88,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield pd.DataFrame({
                     "group": [int(group[a]) if group[a] >= 0 else block % (int(first_group[-1]) + 1)], "block": [block],
                     "nodes": [nodes], "ids": [np.diff(ids[owner[own[heads]]], prepend=0).tobytes()],
+                    "marks": [marks[owner[own[heads]]].tobytes()],
                     "counts": [B.pack(np.diff(heads, append=len(own)))], "starts": [B.pack(start[own])]})
 
     def subtree(rows: pd.DataFrame) -> pd.DataFrame:
         """The repeats among the suffixes of one group, by block."""
         ids = [np.repeat(np.cumsum(np.frombuffer(i, dtype="i8")), B.unpack(c)) for i, c in zip(rows["ids"], rows["counts"])]
+        marks = [np.repeat(np.frombuffer(m, dtype="i8"), B.unpack(c)) for m, c in zip(rows["marks"], rows["counts"])]
         starts = [B.unpack(s) for s in rows["starts"]]
         open_ = [k for k, nodes in enumerate(rows["nodes"]) if nodes]
-        marked = [np.ones(len(i), dtype=bool) for i in ids]
+        again = [np.ones(len(i), dtype=bool) for i in ids]
         if open_:
             raw = np.frombuffer(b"".join(rows["nodes"].iloc[k] for k in open_), dtype="u1").reshape(-1, NODE_BYTES)
             node = np.zeros((len(raw), 8), dtype="u1")
@@ -102,23 +105,25 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             all_ids = np.concatenate([ids[k] for k in open_])
             repeated = all_ids > first_owners(node.view("u8").ravel(), all_ids)
             for k, part in zip(open_, np.split(repeated, np.cumsum([len(ids[k]) for k in open_])[:-1])):
-                marked[k] = part
-        found = [(b, i[m].tobytes(), B.pack(s[m])) for b, i, s, m in zip(rows["block"], ids, starts, marked) if m.any()]
-        return pd.DataFrame(found, columns=["block", "ids", "starts"])
+                again[k] = part
+        found = [(b, i[r].tobytes(), m[r].tobytes(), B.pack(s[r]))
+                 for b, i, m, s, r in zip(rows["block"], ids, marks, starts, again) if r.any()]
+        return pd.DataFrame(found, columns=["block", "ids", "marks", "starts"])
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = np.concatenate([np.frombuffer(i, dtype="i8") for i in rows["ids"]])
+        ids, marks = (np.concatenate([np.frombuffer(i, dtype="i8") for i in rows[c]]) for c in ("ids", "marks"))
         starts = np.concatenate([B.unpack(s) for s in rows["starts"]])
-        order = np.lexsort((starts, ids))
-        ids, starts = ids[order], starts[order]
-        heads = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
-        return pd.DataFrame({"doc": ids[heads], "spans": [B.cover(s, window).tobytes()
+        order = np.lexsort((starts, marks, ids))
+        ids, marks, starts = ids[order], marks[order], starts[order]
+        heads = np.flatnonzero((np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(marks, prepend=~marks[:1]) != 0))
+        return pd.DataFrame({"doc": ids[heads], "mark": marks[heads], "spans": [B.cover(s, window).tobytes()
                                                           for s in np.split(starts, heads[1:])]})
 
-    found = (texts.mapInPandas(suffixes, "group long, block long, nodes binary, ids binary, counts binary, starts binary")
-             .groupBy("group").applyInPandas(subtree, "block long, ids binary, starts binary"))
-    by_block = found.groupBy("block").applyInPandas(spans, "doc long, spans binary")
-    return by_block.groupBy("doc").agg(F.array_distinct(F.collect_list("spans")).alias("spans"))
+    found = (texts.mapInPandas(suffixes, "group long, block long, nodes binary, ids binary, marks binary, counts binary, "
+                                         "starts binary")
+             .groupBy("group").applyInPandas(subtree, "block long, ids binary, marks binary, starts binary"))
+    by_block = found.groupBy("block").applyInPandas(spans, "doc long, mark long, spans binary")
+    return by_block.groupBy("doc", "mark").agg(F.array_distinct(F.collect_list("spans")).alias("spans"))
 
 
 def first_owners(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -154,8 +159,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, rewrite_all: bool = Tr
 
     keep = F.pandas_udf(kept, "text string, n_words long, n_removed long")
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    joined = docs.withColumn("_doc", B.doc_key()).join(
-        repeated_spans(docs, window).withColumnRenamed("doc", "_doc").withColumnRenamed("spans", "_spans"), "_doc", "left")
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    spans = repeated_spans(docs, window).withColumnsRenamed({"doc": "_doc", "mark": "_mark", "spans": "_spans"})
+    joined = docs.withColumn("_doc", B.doc_key()).withColumn("_mark", F.xxhash64(raw)).join(spans, ["_doc", "_mark"], "left")
     return (joined.select(*others, keep(raw, F.col("_spans")).alias("_kept"))
             .select(*others, "_kept.text", "_kept.n_words", "_kept.n_removed"))

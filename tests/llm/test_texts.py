@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shelfwise.llm import (bpe, byte_repeats, jaccard_join, licences, mixing, passages, quality_rules, queries,
+from shelfwise.llm import (blocks, bpe, byte_repeats, jaccard_join, licences, mixing, passages, quality_rules, queries,
                            token_files, toxicity)
 
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
@@ -74,6 +74,25 @@ def test_byte_repeats_match_string_by_string_comparison(spark, empty):
     assert byte_repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_cut_only_from_the_text_that_holds_them(spark):
+    own = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    for doc in (None, 7):
+        rows = [(0, f"{PASSAGE} {PASSAGE}"), (doc, f"{own('a')} {PASSAGE} {PASSAGE}"), (doc, own("b") + own("c")),
+                (doc, own("d")), (doc, own("d"))]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+        expected = sorted([rows[0][1], own("a"), *(text for _, text in rows[2:])])
+        assert sorted(r.text for r in passages.remove_repeats(docs).collect()) == expected
+        kept = sorted(bytes(r.kept).decode() for r in byte_repeats.remove_repeats(docs).collect())
+        assert [k for k in kept if k[0] in "bd"] == sorted(text for _, text in rows[2:])
+
+
+def test_text_marks_equal_the_hash_of_the_engine(spark):
+    texts = ["xyé"[n % 3] * n for n in range(100)]
+    found = spark.createDataFrame(list(enumerate(texts)), "n long, text string").selectExpr(
+        "n", "xxhash64(cast(text as binary)) as mark").orderBy("n").collect()
+    assert [r.mark for r in found] == blocks.text_marks([t.encode() for t in texts]).tolist()
+
+
 @pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
 def test_similarity_join_matches_all_pairs(spark, empty, length, percent):
     rng = np.random.default_rng(3)
