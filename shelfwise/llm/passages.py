@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already holds, with prefix-partitioned suffix trees.
 
-Every word starts a suffix.  Suffixes are dealt into groups by variable-length
-prefixes: rare first words share a group, frequent ones are split by the words
-that follow, so that every group fits in memory.  The subtree of a group is cut
+Every word starts a suffix.  Suffixes are dealt into groups by their prefixes:
+rare first words share a group, frequent ones are split by a hash of their first
+``window`` words, so that every group fits in memory.  The subtree of a group is cut
 at ``window`` words: its internal nodes at that depth are the repeated word
 sequences, and adjoining ones in a text make up its maximal repeats.  A node is
 known by a 56-bit hash of its path inside the group; with groups of two million
