@@ -7,7 +7,7 @@ labelled toxic texts use far more often than clean ones.  Scores of the trees
 are turned into probabilities by isotonic regression on rows that the trees
 have not seen.
 
-Fitting uses at most ``max_rows`` labelled rows, chosen by a hash of their text;
+Fitting uses at most ``max_rows`` different labelled rows, chosen by a hash of their text;
 scoring covers every row.  A null or empty text has features of 0 and gets a
 score like any other.  Without both labels among the rows, every score is their
 mean label, or 0 without rows.
@@ -121,7 +121,11 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS, seed: int = 7):
     """
     rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"),
                                                       F.col("toxic").cast("int").alias("toxic"))
-    sample = cut_lineage(rows.withColumn("_h", F.xxhash64(F.lit(seed), "text")).orderBy("_h").limit(max_rows)
+    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), "text"))
+    # copies count once; only hashes are compared, so that few texts are shuffled
+    chosen = cut_lineage(hashed.select("_h", "toxic").distinct().orderBy("_h", "toxic").limit(max_rows))
+    sample = cut_lineage(hashed.join(F.broadcast(chosen), ["_h", "toxic"], "left_semi").dropDuplicates(["_h", "toxic"])
+                         .orderBy("_h", "toxic").limit(max_rows)
                          .withColumn("_part", F.pmod(F.shiftright("_h", 8), F.lit(3))))
     lexicon = learn_lexicon(sample.where("_part = 0"))
     learning = cut_lineage(sample.where("_part > 0").select(

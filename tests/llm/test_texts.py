@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm import (blocks, bpe, byte_repeats, jaccard_join, licences, mixing, passages, quality_rules, queries,
@@ -207,6 +208,10 @@ def test_toxicity_tells_held_out_insults(spark, empty):
     new = spark.createDataFrame([(i, text(i % 2)) for i in range(40)] + [(40, None), (41, "")], "doc_id long, text string")
     found = {r.doc_id: r.score for r in score(new).select("doc_id", "score").collect()}
     assert all((found[i] >= 0.3) == bool(i % 2) for i in range(40)) and all(0 <= s <= 1 for s in found.values())
+    # so many copies of the text chosen first that they would fill the sample
+    copies = known.orderBy(F.xxhash64(F.lit(7), "text")).limit(1).crossJoin(spark.range(3000)).select("text", "toxic")
+    again = {r.doc_id: r.score for r in toxicity.fit(known.union(copies), max_rows=600)(new).select("doc_id", "score").collect()}
+    assert all((again[i] >= 0.3) == bool(i % 2) for i in range(40))
     assert toxicity.fit(known.limit(0))(new).where("score = 0").count() == 42
     assert score(empty).count() == 0
 
