@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import blocks, bpe, byte_repeats, jaccard_join, licences, mixing, neighbours, passages, quality_rules, token_files, toxicity
+from shelfwise.llm import (blocks, bpe, byte_repeats, collocations, decontamination, jaccard_join, licences, mixing, neighbours,
+                           passages, quality_rules, token_files, toxicity)
 from shelfwise.session import scratch_path
 from shelfwise.sources.tables import load_table
 
@@ -99,3 +100,18 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix by source weights takes of each document."""
     return mixing.mix(load_table(spark, tables, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of each document that lie in ten-word windows of benchmark texts, and the texts they are from."""
+    found = decontamination.passages(load_table(spark, tables, "documents"), load_table(spark, tables, "benchmark"))
+    covered = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda x, y: x + y)
+    return found.select("doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (covered > 0).alias("contaminated"))
+
+
+def top_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most."""
+    found = collocations.collocations(load_table(spark, tables, "documents"))
+    return collocations.strongest(found).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
