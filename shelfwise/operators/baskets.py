@@ -142,6 +142,36 @@ def product_assoc_rows(pairs: DataFrame, as_of) -> DataFrame:
         F.lit(ASSOC_REASON).alias("REASON"))
 
 
+def changed_pairs(before: DataFrame, now: DataFrame) -> DataFrame:
+    """``product_id, recommended_product_id, action``: pairs to ``add`` and to ``expire``; common ones are left out."""
+    tagged = before.withColumn("_new", F.lit(0)).unionByName(now.withColumn("_new", F.lit(1)))
+    found = tagged.groupBy("product_id", "recommended_product_id").agg(F.min("_new").alias("a"), F.max("_new").alias("b"))
+    return found.where("a = b").select("product_id", "recommended_product_id",
+                                       F.when(F.col("a") == 1, "add").otherwise("expire").alias("action"))
+
+
+def sync_product_assoc(table: DataFrame, pairs: DataFrame, as_of) -> DataFrame:
+    """The association table after a run: new pairs open at ``as_of``, those no longer found end then.
+
+    A row is valid from FROM_DATE until THRU_DATE, null while it is open.  Ended
+    rows stay, and so does everything when a run is repeated.
+    """
+    stamp = (as_of if not isinstance(as_of, str) else F.lit(as_of)).cast("timestamp")
+    is_open = F.col("THRU_DATE").isNull() & (F.col("PRODUCT_ASSOC_TYPE_ID") == ASSOC_TYPE)
+    known = table.where(is_open).select(F.col("PRODUCT_ID").alias("product_id"),
+                                        F.col("PRODUCT_ID_TO").alias("recommended_product_id")).distinct()
+    changes = changed_pairs(known, pairs)
+    ended = changes.where("action = 'expire'").select(F.col("product_id").alias("PRODUCT_ID"),
+                                                      F.col("recommended_product_id").alias("PRODUCT_ID_TO"), F.lit(True).alias("_ended"))
+    ends = is_open & F.col("_ended").isNotNull()
+    kept = (table.join(ended, ["PRODUCT_ID", "PRODUCT_ID_TO"], "left")
+            .withColumns({"LAST_UPDATED_STAMP": F.when(ends, stamp).otherwise(F.col("LAST_UPDATED_STAMP")),
+                          "LAST_UPDATED_TX_STAMP": F.when(ends, stamp).otherwise(F.col("LAST_UPDATED_TX_STAMP")),
+                          "THRU_DATE": F.when(ends, stamp).otherwise(F.col("THRU_DATE"))}).select(table.columns))
+    added = product_assoc_rows(changes.where("action = 'add'"), stamp).withColumn("THRU_DATE", F.lit(None).cast("timestamp"))
+    return kept.unionByName(added.select(table.columns))
+
+
 def product_assoc_export(pairs: DataFrame, as_of) -> DataFrame:
     """The association CSV layout: ids, type and the run date as text."""
     stamp = (as_of if not isinstance(as_of, str) else F.lit(as_of)).cast("timestamp")

@@ -153,3 +153,23 @@ def correlation_matrix(rows: DataFrame, cols: Sequence[str], method: str = "pear
             value = float(matrix[i][j])
             data.append((a, b, None if value != value else value))
     return spark.createDataFrame(data, "col_a string, col_b string, corr double")
+
+
+def spend_history(orders: DataFrame, customer: str = "o_custkey", time: str = "o_orderdate",
+                  price: str = "o_totalprice") -> DataFrame:
+    """``cust_id, month_1 .. month_6, clv``: spend in six periods of 30 days from the first order, and in total.
+
+    Customers whose six periods are not over at the latest order are left out.
+    Orders are first added up per customer and instant, then joined to the
+    customer's start, so no customer's orders are gathered in one task.
+    """
+    kept = (orders.where(F.col(customer).isNotNull() & F.col(time).isNotNull())
+            .select(F.col(customer).cast("bigint").alias("cust_id"), F.unix_micros(F.col(time).cast("timestamp")).alias("at"),
+                    F.coalesce(F.col(price).cast("double"), F.lit(0.0)).alias("spent")))
+    period = 30 * 86_400_000_000
+    latest = kept.select(F.max("at")).scalar()
+    starts = kept.groupBy("cust_id").agg(F.min("at").alias("start")).where(F.col("start") + len(MONTHS) * period <= latest)
+    placed = (kept.groupBy("cust_id", "at").agg(F.sum("spent").alias("spent")).join(starts, "cust_id")
+              .withColumn("month", F.floor((F.col("at") - F.col("start")) / period) + 1))
+    months = [F.sum(F.when(F.col("month") == i, F.col("spent")).otherwise(0.0)).alias(name) for i, name in enumerate(MONTHS, 1)]
+    return placed.groupBy("cust_id").agg(*months, F.sum("spent").alias(LABEL))

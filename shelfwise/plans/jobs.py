@@ -10,7 +10,6 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +20,16 @@ from shelfwise.operators import pricing
 from shelfwise.operators import profiles as pr
 from shelfwise.operators import recommend as rc
 from shelfwise.operators import segments as sg
-from shelfwise.plans import lifetime_value, price_bands, recommend
+from shelfwise.plans import baskets, lifetime_value, price_bands, recommend
 from shelfwise.session import build_session, cut_lineage
 from shelfwise.sources import files, history, jdbc, models
 from shelfwise.sources.tables import load_table
+from shelfwise.streaming import trending
 from shelfwise.streaming.range_requests import write_messages
 
+ASSOC_COLUMNS = ("PRODUCT_ID", "PRODUCT_ID_TO", "PRODUCT_ASSOC_TYPE_ID", "FROM_DATE", "THRU_DATE", "LAST_UPDATED_STAMP",
+                 "LAST_UPDATED_TX_STAMP", "CREATED_STAMP", "CREATED_TX_STAMP", "REASON")
+
 
 def also_bought_job(spark: SparkSession, tables: str, out: str, as_of: dt.datetime | None = None,
                     overwrite_model: bool = False, db_url: str | None = None,
@@ -34,19 +37,61 @@ def also_bought_job(spark: SparkSession, tables: str, out: str, as_of: dt.dateti
     """Mine baskets, save the model, write predictions (JSON) and the
     ALSO_BOUGHT association file (CSV); append to the database when given."""
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    baskets = bk.build_baskets(load_table(spark, tables, "order_item").select("order_id", "product_id"))
-    model = FPGrowth(itemsCol="items", minSupport=bk.DEFAULT_MIN_SUPPORT, minConfidence=0.0).fit(
-        baskets.select("items"))
+    orders = bk.build_baskets(load_table(spark, tables, "order_item").select("order_id", "product_id")).persist()
+    model = bk.fit_fpgrowth(orders)
+    orders.unpersist()
     models.save_model(model, f"{out}/model", overwrite=overwrite_model)
     itemsets = cut_lineage(bk.frequent_itemsets(model))
     predictions = cut_lineage(bk.also_bought(itemsets, load_table(spark, tables, "product")))
     files.write_single_json(predictions, f"{out}/predictions")
     pairs = bk.recommendation_pairs(predictions)
-    files.write_single_csv(bk.product_assoc_export(pairs, F.lit(as_of)), f"{out}/product_assoc")
+    bk.product_assoc_export(pairs, F.lit(as_of)).write.mode("overwrite").option("header", "true").csv(f"{out}/product_assoc")
     if db_url:
         jdbc.append_table(bk.product_assoc_rows(pairs, F.lit(as_of)), db_url, "PRODUCT_ASSOC", db_properties)
 
 
+def product_assoc_job(spark: SparkSession, tables: str, out: str, as_of: str, previous: str | None = None) -> None:
+    """Bring the association table up to date and write it to ``out``, a new folder.
+
+    ``previous`` is the table that the last run wrote; without it all pairs are new.
+    """
+    schema = ", ".join(f"{c} {'timestamp' if c.endswith(('_DATE', '_STAMP')) else 'string'}" for c in ASSOC_COLUMNS)
+    table = spark.read.schema(schema).parquet(previous) if previous else spark.createDataFrame([], schema)
+    bk.sync_product_assoc(table, baskets.pairs_as_of(spark, tables, as_of), as_of).write.parquet(out)
+
+
+def named_basket_job(spark: SparkSession, csv_folder: str, out: str) -> None:
+    """Mine baskets of product names from ``order_item.csv`` and ``product.csv``; write itemsets and the model."""
+    lines = baskets.named_basket_lines(*(files.read_csv(spark, f"{csv_folder}/{name}.csv") for name in ("order_item", "product")))
+    model = bk.fit_fpgrowth(bk.build_baskets(lines, "order_id", "item"))
+    models.save_model(model, f"{out}/model", overwrite=True)
+    bk.frequent_itemsets(model).write.mode("overwrite").parquet(f"{out}/itemsets")
+
+
+def trending_job(spark: SparkSession, hits_folder: str, out: str) -> None:
+    """Follow the hit files that land in a folder and keep the daily ranking in ``out`` up to date until stopped."""
+    hits = spark.readStream.schema(trending.HIT_SCHEMA).parquet(hits_folder)
+    trending.start_trending_stream(hits, f"{out}/counts", f"{out}/ranking", f"{out}/checkpoint",
+                                   {"processingTime": "1 minute"}).awaitTermination()
+
+
+def clv_history_job(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the value model's training history as CSV, for ``clv_job`` to read."""
+    history = lifetime_value.clv_history_build(spark, tables)
+    history.toDF(*[c.upper() for c in history.columns]).write.mode("overwrite").option("header", "true").csv(out)
+
+
+def rating_selection_job(spark: SparkSession, tables: str, out: str) -> None:
+    """Choose the rating model's setting, fit it to all ratings and save it beside the errors of all settings."""
+    errors = recommend.rating_model_selection(spark, tables)
+    errors.write.mode("overwrite").parquet(f"{out}/errors")
+    best = errors.where("chosen").first()
+    ratings = cut_lineage(recommend.parse_rating_lines(spark, tables))
+    model = rc.fit_als(ratings, "user_id", "item_id", "rating", best["rank"], reg=best["regularisation"],
+                       centre=rc.mean_rating(ratings, "rating"))
+    models.save_model(model, f"{out}/model", overwrite=True)
+
+
 def price_range_job(spark: SparkSession, tables: str, out: str, broker: dict[str, str] | None = None) -> None:
     """Write the price-band report as CSV (prices as text) and JSON lines, the
     whole-report document, and one message per category."""
@@ -135,8 +180,14 @@ def shopper_segment_job(spark: SparkSession, offers_csv_gz: str, out: str) -> No
 
 
 JOBS = {
-    "also_bought": lambda s, a: also_bought_job(s, a.tables, a.out, overwrite_model=a.overwrite),
-    "price_range": lambda s, a: price_range_job(s, a.tables, a.out),
+    "also_bought": lambda s, a: also_bought_job(s, a.tables, a.out, overwrite_model=a.overwrite, db_url=a.db_url),
+    "product_assoc": lambda s, a: product_assoc_job(s, a.tables, a.out, a.as_of, a.previous),
+    "named_baskets": lambda s, a: named_basket_job(s, a.tables, a.out),
+    "trending": lambda s, a: trending_job(s, a.tables, a.out),
+    "clv_history": lambda s, a: clv_history_job(s, a.tables, a.out),
+    "rating_selection": lambda s, a: rating_selection_job(s, a.tables, a.out),
+    "price_range": lambda s, a: price_range_job(
+        s, a.tables, a.out, {"kafka.bootstrap.servers": a.broker} if a.broker else None),
     "optimal_k": lambda s, a: optimal_k_job(s, a.tables, a.out, a.run_id),
     "visitor_profile": lambda s, a: visitor_profile_job(s, a.tables, a.out),
     "ratings": lambda s, a: rating_job(s, a.tables, a.out),
@@ -149,10 +200,16 @@ JOBS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding the store's Parquet tables; for clv and "
-                        "shopper_segments, the CSV file of their history")
+    parser.add_argument("--tables", required=True, help="folder holding the store's Parquet tables, or the JDBC "
+                        "address of a database; for clv and shopper_segments the CSV file of their history, for "
+                        "named_baskets a folder of CSV files, for trending the folder where hit files land; ratings, "
+                        "rating_selection and purchases also take text files")
     parser.add_argument("--out", required=True, help="output folder (or k history folder)")
     parser.add_argument("--run-id", default=dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S"))
+    parser.add_argument("--as-of", default=dt.datetime.now(dt.timezone.utc).isoformat(), help="time of a product_assoc run")
+    parser.add_argument("--previous", help="association table that the last product_assoc run wrote")
+    parser.add_argument("--db-url", help="JDBC address of the database that also_bought appends its associations to")
+    parser.add_argument("--broker", help="message servers that price_range sends its report to")
     parser.add_argument("--overwrite", action="store_true", help="replace a saved model")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"shelfwise-{args.job}")

@@ -61,6 +61,11 @@ def clv_spearman_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return lv.correlation_matrix(_rows(spark, tables), [*lv.MONTHS, lv.LABEL], "spearman")
 
 
+def clv_history_build(spark: SparkSession, tables: str) -> DataFrame:
+    """The model's training history from customers' orders: spend in their first six months and in total."""
+    return lv.spend_history(load_table(spark, tables, "orders"))
+
+
 def ols_rmse(spark: SparkSession, tables: str) -> float:
     """Training RMSE of ordinary least squares on the same rows, as a yardstick."""
     rows = _rows(spark, tables)
@@ -101,3 +106,14 @@ CLV_SPEARMAN_MATRIX_SQL = (
     + ", ".join(f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS {c}"
                 for c in _MATRIX_COLUMNS)
     + " FROM complete)\n" + _matrix_sql("ranked"))
+
+# Reference SQL (DuckDB): spend in six periods of 30 days from a customer's first order.
+CLV_HISTORY_SQL = """
+WITH kept AS (SELECT o_custkey AS cust_id, epoch_us(o_orderdate) AS placed_at, coalesce(o_totalprice, 0) AS spent
+              FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+placed AS (SELECT *, (placed_at - min(placed_at) OVER (PARTITION BY cust_id)) // 2592000000000 + 1 AS month,
+                  min(placed_at) OVER (PARTITION BY cust_id) AS start, max(placed_at) OVER () AS latest FROM kept)
+SELECT cust_id, """ + ", ".join(f"coalesce(sum(spent) FILTER (WHERE month = {i}), 0) AS month_{i}" for i in range(1, 7)) + """,
+       sum(spent) AS clv
+FROM placed WHERE start + 15552000000000 <= latest GROUP BY cust_id
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import pricing
 from shelfwise.session import cut_lineage
+from shelfwise.sources.history import latest_optimal_k
 from shelfwise.sources.tables import load_table
 
 DEFAULT_RUN_ID = "manual"
@@ -125,6 +126,11 @@ def approx_category_price_quantiles(spark: SparkSession, tables: str) -> DataFra
     return pricing.approximate_quantiles(_lines(spark, tables))
 
 
+def optimal_k_history_latest(spark: SparkSession, tables: str) -> DataFrame:
+    """Each category's latest chosen number of price bands, from the appended history."""
+    return latest_optimal_k(load_table(spark, tables, "optimal_k_history"))
+
+
 # Reference SQL (DuckDB, tables as views under their own names) for the jobs above.
 
 PRICED_CATEGORY_LINES_SQL = """
@@ -148,3 +154,9 @@ CATEGORY_PRICE_EXTENT_SQL = """
 SELECT category, min(unit_price) AS min_price, max(unit_price) AS max_price FROM (""" + PRICED_CATEGORY_LINES_SQL + """)
 GROUP BY category
 """
+
+OPTIMAL_K_LATEST_SQL = """
+SELECT category, min(optimal_k) AS optimal_k, run_id FROM optimal_k_history h
+WHERE run_id = (SELECT max(run_id) FROM optimal_k_history o WHERE o.category = h.category)
+GROUP BY category, run_id
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import profiles as pr
-from shelfwise.sources.tables import load_table
+from shelfwise.session import scratch_path
+from shelfwise.sources.tables import load_table, published, stream_table
+from shelfwise.streaming import trending
 
 
 def _visits(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,6 +59,16 @@ def approx_category_visitors(spark: SparkSession, tables: str) -> DataFrame:
     return pr.approx_category_visitors(_visits(spark, tables), load_table(spark, tables, "server_hit"))
 
 
+def trending_products_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Follow the hits as a stream until all are read; the daily top ten it has published."""
+    base = scratch_path(spark, "trending")
+    query = trending.start_trending_stream(stream_table(spark, tables, "server_hit", trending.HIT_SCHEMA),
+                                           f"{base}/counts", f"{base}/ranking", f"{base}/checkpoint")
+    query.awaitTermination()
+    ranking = published(spark, f"{base}/ranking", trending.RANKING_SCHEMA)
+    return ranking.select("day", "rank", "product_id", "visits")
+
+
 # Reference SQL (DuckDB, tables as views under their own names) for the jobs above.
 
 STORE_VISITS_SQL = """
@@ -115,3 +127,11 @@ SELECT visit_id, user_login_id, facet, value, hits FROM (
   FROM server_hit h JOIN sv v ON v.visit_id = h.visit_id WHERE h.product_id IS NOT NULL
   GROUP BY h.visit_id, v.user_login_id, h.product_id)
 """
+
+TRENDING_PRODUCTS_SQL = """
+SELECT day, CAST(place AS INTEGER) AS rank, product_id, visits FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY visits DESC, product_id) AS place FROM (
+    SELECT CAST(hit_start_date_time AT TIME ZONE 'UTC' AS DATE) AS day, product_id, count(DISTINCT visit_id) AS visits
+    FROM server_hit WHERE visit_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2))
+WHERE place <= 10
+"""

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root, cut_lineage
-from shelfwise.sources.tables import load_table, table_path
+from shelfwise.sources.tables import load_table, published, stream_table
 from shelfwise.streaming import range_requests as rr
 
 
@@ -58,24 +56,13 @@ def price_range_request_stream(spark: SparkSession, tables: str) -> DataFrame:
     session's checkpoint folder.
     """
     base = f"{checkpoint_root(spark).rstrip('/')}/range-stream-{uuid.uuid4().hex}"
-    path = table_path(tables, "range_requests")
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if located.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(located).isFile():
-        # A table stored as one file: stream its folder, filtered to that file.
-        messages = rr.read_message_stream(spark, tables, options={"pathGlobFilter": os.path.basename(path)})
-    else:
-        messages = rr.read_message_stream(spark, path)
+    messages = stream_table(spark, tables, "range_requests", rr.MESSAGE_SCHEMA).where(F.col("topic") == rr.REQUEST_TOPIC)
     query = rr.start_request_stream(messages, lambda: _sales(spark, tables), f"{base}/replies",
                                     f"{base}/rejects", f"{base}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    try:
-        return spark.read.schema("topic string, key string, value string").parquet(f"{base}/replies")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # no reply was ever written
-            raise
-        return spark.createDataFrame([], "topic string, key string, value string")
+    return published(spark, f"{base}/replies", "topic string, key string, value string")
 
 
 # Reference SQL (DuckDB): well-formed requests are JSON objects whose three

@@ -1,13 +1,13 @@
 """The history of chosen band counts per category.
 
 Each run appends its rows with a run id and a record time; older runs are
-never rewritten.  Reading the history keeps, per category, the value of the
-latest recorded run.
+never rewritten.  Later runs have greater run ids.  Reading the history keeps, per
+category, the value of its latest run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,8 +18,11 @@ def append_optimal_k(ks: DataFrame, path: str, run_id: str | None = None) -> Non
         .write.mode("append").parquet(path)
 
 
-def latest_optimal_k(spark: SparkSession, path: str) -> DataFrame:
-    """``category, optimal_k, run_id`` of the latest recorded run per category."""
-    history = spark.read.parquet(path)
-    latest = F.max_by(F.struct("optimal_k", "run_id"), F.struct("recorded_at", "run_id"))
-    return history.groupBy("category").agg(latest.alias("l")).select("category", "l.optimal_k", "l.run_id")
+def latest_optimal_k(history: DataFrame) -> DataFrame:
+    """``category, optimal_k, run_id`` of the greatest run id of each category.
+
+    A run that was repeated may have recorded several values; the smallest counts.
+    """
+    latest = F.max(F.struct("run_id", (-F.col("optimal_k")).alias("k")))
+    return history.groupBy("category").agg(latest.alias("l")).select(
+        "category", (-F.col("l.k")).cast("int").alias("optimal_k"), "l.run_id")
