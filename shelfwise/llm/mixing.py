@@ -2,7 +2,7 @@
 
 Every source gets a target number of words from its weight, at most
 ``max_repeats`` times what it holds.  The targets are cut into blocks of equal
-size, and the blocks are dealt out by highest quotients: first to sources, then
+size, small enough for the smallest target to be many blocks, and the blocks are dealt out by highest quotients: first to sources, then
 to the shards of each source.  Within a shard, documents stand in a seeded
 random order, and its blocks are read from that order, going round again when
 the quota exceeds the shard.
@@ -25,7 +25,9 @@ from shelfwise.session import cut_lineage
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 256
-SHARD_WORDS = 4_000_000
+# Blocks that the source with the smallest target gets at least, as far as words allow.
+BLOCKS_OF_SMALLEST = 16
+SHARD_WORDS = 1_000_000
 
 
 def word_count(text) -> F.Column:
@@ -85,9 +87,10 @@ def apportion(shares: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarray:
     return out
 
 
-def _shard_quotas(block: int, max_repeats: int):
+def _shard_quotas(max_repeats: int):
     def quotas(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("shard")
+        block = int(rows["block"].iloc[0])
         size = rows["shard_size"].to_numpy()
         limits = -(-size * max_repeats // block)
         rows["quota"] = np.minimum(apportion(size, int(rows["blocks"].iloc[0]), limits) * block, size * max_repeats)
@@ -95,12 +98,14 @@ def _shard_quotas(block: int, max_repeats: int):
     return quotas
 
 
-def _source_blocks(block: int):
+def _source_blocks(most: int):
     def blocks(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("source", na_position="last")
         target = rows["target"].to_numpy()
+        smallest = target[target > 0].min(initial=most * BLOCKS_OF_SMALLEST)
+        rows["block"] = block = max(1, min(most, int(smallest) // BLOCKS_OF_SMALLEST))
         rows["blocks"] = apportion(target, round(target.sum() / block), np.ceil(target / block).astype("i8") + 1)
-        return rows[["source", "source_size", "target", "blocks"]]
+        return rows[["source", "source_size", "target", "blocks", "block"]]
     return blocks
 
 
@@ -115,15 +120,15 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, block_
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = cut_lineage(source_targets(totals, weights, max_repeats).withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(
-        _source_blocks(block_words), "source string, source_size long, target double, blocks long"))
+        _source_blocks(block_words), "source string, source_size long, target double, blocks long, block long"))
 
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
     n_shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words))
     placed = (sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-              .select("doc_id", "d.source", "size", "source_size", "target", "blocks", order.alias("_order"))
+              .select("doc_id", "d.source", "size", "source_size", "target", "blocks", "block", order.alias("_order"))
               .withColumn("shard", F.pmod(F.xxhash64("_order"), n_shards)))
-    quotas = (placed.groupBy("source", "shard", "blocks").agg(F.sum("size").alias("shard_size"))
-              .groupBy("source").applyInPandas(_shard_quotas(block_words, max_repeats),
+    quotas = (placed.groupBy("source", "shard", "blocks", "block").agg(F.sum("size").alias("shard_size"))
+              .groupBy("source").applyInPandas(_shard_quotas(max_repeats),
                                                "source string, shard long, shard_size long, quota long"))
     in_shard = Window.partitionBy("p.source", "p.shard").orderBy("_order", "doc_id", "size")
     end = F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0))
