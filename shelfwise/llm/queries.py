@@ -36,8 +36,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document, learned from three quarters of the labelled ones."""
     docs = load_table(spark, tables, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    known = docs.join(load_table(spark, tables, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.fit(known.where(~held_out).select("text", "toxic"))(docs)
+    known = toxicity.labelled_texts(docs, load_table(spark, tables, "labels").where(~held_out))
+    scored = toxicity.fit(known)(docs)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -112,6 +112,23 @@ def learn_lexicon(labelled: DataFrame, max_size: int = MAX_LEXICON) -> dict[str,
     return {r["stem"]: r["bad"] / (r["bad"] + r["good"] + 1) for r in rows}
 
 
+def text_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.coalesce("text", F.lit("")))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, seed: int = 7) -> DataFrame:
+    """``text, toxic`` of the labelled documents that ``fit`` would choose among all of them.
+
+    ``labels`` has ``doc_id, toxic`` rows.  Only ids and hashes are shuffled; the
+    texts of the chosen documents, at most ``max_rows``, are read afterwards.
+    """
+    hashes = docs.select("doc_id", text_hash(seed).alias("_h"))
+    chosen = cut_lineage(hashes.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+                         .groupBy("_h", "toxic").agg(F.min("doc_id").alias("doc_id")).orderBy("_h", "toxic").limit(max_rows))
+    texts = docs.select("doc_id", "text", text_hash(seed).alias("_h"))
+    return texts.join(F.broadcast(chosen), ["doc_id", "_h"]).select("text", "toxic")
+
+
 def fit(labelled: DataFrame, max_rows: int = MAX_ROWS, seed: int = 7):
     """Learn from ``text, toxic`` rows; returns a function that scores
     a table with a ``text`` column, adding the column ``score``.
@@ -121,11 +138,9 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS, seed: int = 7):
     """
     rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"),
                                                       F.col("toxic").cast("int").alias("toxic"))
-    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), "text"))
-    # copies count once; only hashes are compared, so that few texts are shuffled
-    chosen = cut_lineage(hashed.select("_h", "toxic").distinct().orderBy("_h", "toxic").limit(max_rows))
-    sample = cut_lineage(hashed.join(F.broadcast(chosen), ["_h", "toxic"], "left_semi").dropDuplicates(["_h", "toxic"])
-                         .orderBy("_h", "toxic").limit(max_rows)
+    hashed = rows.withColumn("_h", text_hash(seed))
+    # copies count once
+    sample = cut_lineage(hashed.dropDuplicates(["_h", "toxic"]).orderBy("_h", "toxic").limit(max_rows)
                          .withColumn("_part", F.pmod(F.shiftright("_h", 8), F.lit(3))))
     lexicon = learn_lexicon(sample.where("_part = 0"))
     learning = cut_lineage(sample.where("_part > 0").select(

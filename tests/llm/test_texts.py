@@ -149,6 +149,24 @@ def test_licence_places(spark, empty):
     assert licences.scan(empty).count() == 0
 
 
+def test_small_sources_get_their_share_of_the_mix(spark):
+    rows = [(i, "w " * 30, "large") for i in range(3000)] + [(10_000 + 10 * k + i, "a b c d", f"small{k:02}")
+                                                          for k in range(60) for i in range(10)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for row in mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect():
+        assert row.taken == pytest.approx(row.target, rel=0.1)
+
+
+def test_labelled_texts_are_chosen_by_hash(spark):
+    rows = [(i, f"text {i % 40}" if i % 9 else None) for i in range(200)] + [(None, "no id"), (3, "another text with that id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, i % 2 if i % 7 else None) for i in range(0, 190)], "doc_id long, toxic int")
+    joined = docs.join(labels, "doc_id").where("toxic is not null").withColumn("h", toxicity.text_hash(7))
+    expected = sorted({(r.h, r.toxic, r.text or "") for r in joined.collect()})[:25]
+    found = toxicity.labelled_texts(docs, labels, 25).collect()
+    assert sorted((r.text or "", r.toxic) for r in found) == sorted((text, toxic) for _, toxic, text in expected)
+
+
 def test_mix_meets_its_targets(docs, empty):
     rows = mixing.mix(docs, block_words=4).collect()
     assert len(rows) == len(TEXTS)
