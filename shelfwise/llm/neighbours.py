@@ -13,7 +13,8 @@ Inner products become angles by one more coordinate that brings all vectors to
 the same length; the returned scores are exact inner products of the original
 vectors in double precision.  Vectors that are null, zero or hold null or
 non-finite components take no part, nor do vectors of another length than most.
-Equal vectors are vectors of their own.  Rows that share an id count once.
+Equal vectors are vectors of their own.  Of rows that share an id, the
+least vector counts.
 """
 
 from __future__ import annotations
@@ -30,11 +31,16 @@ from shelfwise.llm import blocks as B
 DEGREE = 32
 CELL = 3000
 CELL_ROUNDS = 8
+# Further planes that may cut a large cell.
+FURTHER = 10
 # Share of new links below which the graph is finished.
 CHANGED = 0.001
 BEAM = 160
 # Proposed links that a task holds before it drops all but the best of each vector.
 HELD_LINKS = 3_000_000
+# Vectors are dealt into groups of about this size, and into so many at least.
+GROUP_BYTES = 8_000_000
+LEAST_GROUPS = 64
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -43,13 +49,19 @@ def usable(rows: DataFrame) -> DataFrame:
                                                        F.col("embedding").cast("array<double>").alias("v"))
                .where(F.size("v") > 0)
                .where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-               .where(F.exists("v", lambda x: x != 0)).dropDuplicates(["id"]))
+               .where(F.exists("v", lambda x: x != 0)).groupBy("id").agg(F.min("v").alias("v")))
     usual = vectors.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     packed = F.pandas_udf(lambda v: v.map(lambda x: np.asarray(x, dtype="f8").tobytes()), "binary")
     return B.stored(vectors.where(F.size("v") == (usual["n"] if usual else 0)).select("id", packed("v").alias("vector")),
                     "vectors")
 
 
+def vector_groups(vectors: DataFrame) -> int:
+    """Number of groups in which all vectors fit, whatever the number of partitions."""
+    size = vectors.agg(F.sum(F.octet_length("vector"))).first()[0] or 0
+    return max(LEAST_GROUPS, size // GROUP_BYTES)
+
+
 def matrix(column: pd.Series, kind: str = "f8") -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=kind).reshape(len(column), -1)
 
@@ -81,7 +93,7 @@ def _top_links(links: DataFrame, groups: int) -> DataFrame:
 
 def neighbour_graph(vectors: DataFrame, seed: int = 5) -> DataFrame:
     """``id, other, score, fresh``: links of each vector to those at the smallest angle."""
-    groups = B.shuffle_groups(vectors)
+    groups = vector_groups(vectors)
     norm = F.pandas_udf(lambda v: pd.Series(np.linalg.norm(matrix(v), axis=1)), "double")
     total, longest = vectors.agg(F.count(F.lit(1)), F.max(norm("vector"))).first()
     bits = max(int(np.ceil(np.log2(max(total, 1) / CELL))), 0)
@@ -101,10 +113,10 @@ def neighbour_graph(vectors: DataFrame, seed: int = 5) -> DataFrame:
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = lifted(batch["vector"])
-            sides = np.random.default_rng(seed).standard_normal((CELL_ROUNDS, x.shape[1], bits))
+            sides = np.random.default_rng(seed).standard_normal((CELL_ROUNDS, x.shape[1], bits + FURTHER))
             for k, planes in enumerate([*sides, sides[0][:, :0]]):
                 code = ((x - centre) @ planes > 0) @ (1 << np.arange(planes.shape[1]))
-                yield pd.DataFrame({"round": k, "code": code, "id": batch["id"],
+                yield pd.DataFrame({"round": k, "code": code % (1 << bits), "further": code >> bits, "id": batch["id"],
                                     "vector": [v.tobytes() for v in x.astype("f4")]})
 
     def in_cell(rows: pd.DataFrame) -> pd.DataFrame:
@@ -119,11 +131,16 @@ def neighbour_graph(vectors: DataFrame, seed: int = 5) -> DataFrame:
                                      "score": np.take_along_axis(near, top, axis=1).ravel()}))
         return pd.concat(out) if out else pd.DataFrame({"id": [], "other": [], "score": []})
 
-    dealt = vectors.mapInPandas(cells, "round int, code long, id long, vector binary")
-    # cells that turn out large, as with many equal vectors or without planes, are dealt out at random
-    sizes = dealt.groupBy("round", "code").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("parts"))
-    cell = dealt.join(sizes, ["round", "code"]).withColumn("part", F.pmod(F.xxhash64("id", "round"), "parts"))
-    links = _top_links(cell.groupBy("round", "code", "part").applyInPandas(in_cell, "id long, other long, score float")
+    dealt = vectors.mapInPandas(cells, "round int, code long, further long, id long, vector binary")
+    # a cell that turns out large is cut by as many further planes as it takes on average, up to all
+    parts = lambda *cell: dealt.groupBy("round", *cell).agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("parts"))
+    planes = F.least(F.lit(FURTHER), F.ceil(F.log2("parts"))).cast("int")
+    dealt = dealt.join(parts("code"), ["round", "code"]).withColumn(
+        "further", F.pmod("further", F.pow(F.lit(2), planes).cast("long"))).drop("parts")
+    # what is still large, as with many equal vectors or without planes, is dealt out at random
+    cell = dealt.join(parts("code", "further"), ["round", "code", "further"]).withColumn(
+        "part", F.pmod(F.xxhash64("id", "round"), "parts"))
+    links = _top_links(cell.groupBy("round", "code", "further", "part").applyInPandas(in_cell, "id long, other long, score float")
                        .withColumn("fresh", F.lit(True)), groups)
 
     short = F.pandas_udf(lambda v: pd.Series([x.tobytes() for x in lifted(v).astype("f2")]), "binary")
@@ -163,12 +180,15 @@ def neighbour_graph(vectors: DataFrame, seed: int = 5) -> DataFrame:
     while links.where("fresh").count() > CHANGED * DEGREE * total:
         # a vector with free places takes any neighbour
         worst = links.groupBy("id").agg(F.when(F.count(F.lit(1)) < DEGREE, -1.5).otherwise(F.min("score")).alias("worst"))
-        pivots = B.stored(both_ways(links).groupBy(F.col("id").alias("pivot")).agg(
+        # only where someone has just come do others meet
+        meetings = B.stored(both_ways(links).select(
+            F.col("id").alias("pivot"), "other", "fresh", F.max("fresh").over(Window.partitionBy("id")).alias("_any"),
+            F.pmod(F.xxhash64("id"), F.lit(groups)).alias("g")).where("_any"), "meetings")
+        pivots = meetings.groupBy("g", "pivot").agg(
             F.collect_list(F.when(F.col("fresh"), F.col("other"))).alias("new"),
-            F.collect_list(F.when(~F.col("fresh"), F.col("other"))).alias("known")).where(F.size("new") > 0)
-            .withColumn("g", F.pmod(F.xxhash64("pivot"), F.lit(groups))), "meetings")
+            F.collect_list(F.when(~F.col("fresh"), F.col("other"))).alias("known"))
         # each group of meetings gets a vector once
-        guests = pivots.select(F.col("g").alias("room"), F.explode(F.concat("new", "known")).alias("id")).distinct()
+        guests = meetings.select(F.col("g").alias("room"), F.col("other").alias("id")).distinct()
         better = (pivots.groupBy("g").cogroup(guests.join(directions.join(worst, "id"), "id").groupBy("room"))
                   .applyInPandas(meet, "id long, other long, score float, fresh boolean"))
         links = _top_links(links.withColumn("fresh", F.lit(False)).union(better), groups)
@@ -189,7 +209,7 @@ def search(vectors: DataFrame, links: DataFrame, queries: DataFrame, most: int =
 
     Queries are vectors of the graph and start from their own neighbours.
     """
-    groups = B.shuffle_groups(vectors)
+    groups = vector_groups(vectors)
     group = lambda c: F.pmod(F.xxhash64(c), F.lit(groups))
     graph = B.stored(both_ways(links).groupBy("id").agg(F.collect_list("other").alias("others")), "lists")
     asked = vectors.join(queries, "id").select(F.col("id").alias("query"), F.col("vector").alias("wanted"))

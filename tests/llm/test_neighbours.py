@@ -45,3 +45,20 @@ def test_vector_opposite_to_all_others_has_neighbours(spark, monkeypatch):
     x[0] = -np.eye(8)[0]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     assert neighbours.nearest(rows, lambda i: i == 0).count() == 20
+
+
+def test_recall_with_cells_much_smaller_than_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 40)
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((12, 12))[rng.integers(0, 12, 1500)] + rng.standard_normal((1500, 12)) * 0.6
+    x[:200] = x[0]  # equal vectors, more than a cell holds
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] * 2, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, lambda i: i % 20 == 0).collect()
+    hits = 0
+    for query in range(0, 1500, 20):
+        score = x @ x[query]
+        score[query] = -np.inf
+        own = [r for r in found if r.query_id == query]
+        assert len({r.vec_id for r in own}) == 20
+        hits += sum(r.score >= np.sort(score)[-20] - 1e-9 for r in own)
+    assert hits >= 0.9 * 20 * 75
