@@ -1,12 +1,12 @@
 """Removing passages that an earlier document already holds, with prefix-partitioned suffix trees.
 
-Every word starts a suffix.  Suffixes are dealt into groups by their prefixes:
-rare first words share a group, frequent ones are split by a hash of their first
-``window`` words, so that every group fits in memory.  The subtree of a group is cut
-at ``window`` words: its internal nodes at that depth are the repeated word
-sequences, and adjoining ones in a text make up its maximal repeats.  A node is
-known by a 56-bit hash of its path inside the group; with groups of two million
-suffixes, a wrong match takes some ten billion windows.
+Suffixes start at anchors: in every window of words, the place whose next words
+have the least hash.  They are dealt into groups by their prefixes, as short as
+possible: a prefix that too many suffixes share is lengthened by the next word, and
+in the end by the whole window, so that every group fits in memory.  A group's
+suffixes, and what precedes them, are sorted into trees.  Internal nodes that are
+together as deep as a window are the repeats; adjoining ones in a text make up its
+maximal repeats.  Words are compared by 64-bit hashes.
 
 Documents are compared by id, null last; windows never cross documents.  Rows
 that share an id, or have none, are not compared with each other, and each loses
@@ -16,9 +16,12 @@ only what its own text repeats.  Null texts and texts without words lose nothing
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,31 +29,141 @@ from pyspark.sql import functions as F
 from shelfwise.llm import blocks as B
 
 WINDOW = 13
-FIRST_WORDS = 4096
-GROUP_SUFFIXES = 2_000_000
-NODE_BYTES = 7
+# Hash classes in which prefixes of each length are counted.
+CLASSES = 16_384
+# Windows that one group may hold.
+GROUP_WINDOWS = 1_000_000
+# Bits of a hash that choose among the groups of a class; the lower ones choose the class.
+PART_SHIFT = np.uint64(40)
 
 
-def prefix_groups(texts: DataFrame, most: int = GROUP_SUFFIXES) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash class of first words: its first group and its number of groups.
+class Groups(NamedTuple):
+    """Where windows go: by prefix length and class, the first group and the number of groups (0: use a longer prefix).
 
-    Suffixes are counted by class over all texts; classes stand in a row that is
-    cut into equal groups.
+    ``rest`` is the same for windows that only all their words tell apart; ``total`` is the number of groups.
     """
+
+    first: np.ndarray
+    parts: np.ndarray
+    rest: tuple[int, int]
+    total: int
+
+
+def anchor_words(window: int) -> int:
+    """Words that follow an anchor in every window: the longest prefix that can choose a group."""
+    return max(window // 3, 1)
+
+
+def anchored(hashes: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The anchor of each window that starts at ``at``, and hashes of the anchor's first words, by length.
+
+    The anchor is the place in the window whose next words have the least hash, so
+    equal windows have it at the same word and neighbouring windows mostly share it.
+    """
+    prefixes = [B.run_hashes(hashes, length) for length in range(1, anchor_words(window) + 1)]
+    anchor, least = at.copy(), prefixes[-1][at]
+    for step in range(1, window - anchor_words(window) + 1):
+        other = prefixes[-1][at + step]
+        lower = other < least
+        anchor[lower] = at[lower] + step
+        least = np.minimum(least, other)
+    return anchor, [p[anchor] for p in prefixes]
+
+
+def prefix_groups(texts: DataFrame, window: int = WINDOW, most: int = GROUP_WINDOWS) -> Groups:
+    """Deal the suffixes at anchors into groups by the shortest prefix that few enough of them share."""
+    lengths = anchor_words(window)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(FIRST_WORDS, dtype="i8")
+        total = np.zeros((lengths, CLASSES), dtype="i8")
         for _, raws in B.blocks(batches):
-            total += np.bincount((B.word_hashes(raws)[0] % np.uint64(FIRST_WORDS)).astype("i8"), minlength=FIRST_WORDS)
-        yield pd.DataFrame({"first": np.arange(FIRST_WORDS), "n": total})
+            hashes, sizes = B.word_hashes(raws)
+            at = B.inside(sizes, window)
+            if len(at):
+                for row, prefix in zip(total, anchored(hashes, at, window)[1]):
+                    row += np.bincount((prefix % np.uint64(CLASSES)).astype("i8"), minlength=CLASSES)
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"kind": seen, "n": total.ravel()[seen]})
 
-    rows = texts.mapInPandas(count, "first long, n long").groupBy("first").agg(F.sum("n").alias("n")).collect()
-    sizes = np.zeros(FIRST_WORDS, dtype="i8")
+    rows = texts.mapInPandas(count, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).collect()
+    sizes = np.zeros(lengths * CLASSES, dtype="i8")
     for row in rows:
-        sizes[row["first"]] = row["n"]
-    tasks = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(most, max(int(sizes.sum()) // tasks, 1000))
-    start = (np.cumsum(sizes) - sizes) // size
-    return start, np.maximum(-(-sizes // size), 1)
+        sizes[row["kind"]] = row["n"]
+    sizes = sizes.reshape(lengths, CLASSES)
+    windows = int(sizes[0].sum())
+    size = min(most, max(windows // B.shuffle_groups(texts), 1000))
+    # a class far above the average holds a frequent prefix, which its next word has to split
+    fits = sizes <= max(size, 2 * windows // CLASSES)
+    left = 1.0
+    load = np.zeros(sizes.shape)
+    for length in range(lengths):
+        load[length] = np.where(fits[length], sizes[length] * left, 0)
+        left *= 1 - sizes[length][fits[length]].sum() / max(windows, 1)
+    before = np.cumsum(load.ravel()) - load.ravel()
+    first = (before // size).astype("i8").reshape(sizes.shape)
+    parts = np.where(fits, np.maximum(np.ceil(load / size), 1), 0).astype("i8")
+    start = int((first + parts).max())
+    rest = max(int(np.ceil(left * windows / size)), 1)
+    return Groups(first, parts, (start, rest), start + rest)
+
+
+def window_groups(groups: Groups, prefixes: list[np.ndarray], nodes: np.ndarray) -> np.ndarray:
+    """The group of each window, given hashes of its anchor's prefixes and of all its words."""
+    start, parts = groups.rest
+    out = start + ((nodes >> PART_SHIFT) % np.uint64(parts)).astype("i8")
+    for length in reversed(range(len(prefixes))):
+        kind = (prefixes[length] % np.uint64(CLASSES)).astype("i8")
+        parts = groups.parts[length][kind]
+        part = ((prefixes[length] >> PART_SHIFT) % np.maximum(parts, 1).astype("u8")).astype("i8")
+        out = np.where(parts > 0, groups.first[length][kind] + part, out)
+    return out
+
+
+class Tree:
+    """A suffix tree as its leaves in order and the depth at which each parts from the one before."""
+
+    def __init__(self, paths: np.ndarray):
+        self.order = np.lexsort(paths.T[::-1]) if paths.shape[1] else np.arange(len(paths))
+        same = paths[self.order[1:]] == paths[self.order[:-1]]
+        ends = np.zeros((len(same), 1), dtype=bool)
+        self.common = np.concatenate([[-1], np.hstack([same, ends]).argmin(axis=1)])
+
+    def nodes(self, depth: int) -> np.ndarray:
+        """For each path, the number of the node that holds its first ``depth`` words."""
+        out = np.empty(len(self.order), dtype="i8")
+        out[self.order] = np.cumsum(self.common < depth)
+        return out
+
+
+def tree_repeats(words: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, ids: np.ndarray,
+                 window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that also stand in a text with a smaller id: the piece of each, and its start in the piece.
+
+    Pieces are runs of words around an anchor, one after another in ``words``.  One
+    tree holds what follows the anchors, another what precedes them, read backwards.
+    Pieces below one node in each, ``window`` words deep together, repeat each other.
+    """
+    codes = pd.factorize(words)[0].astype("i4")
+    middle = np.cumsum(sizes) - sizes + anchors
+
+    def paths(step: int, first: int, lengths: np.ndarray, width: int) -> np.ndarray:
+        out = np.full((len(sizes), width), -1, dtype="i4")
+        for k in range(width):
+            has = lengths > k
+            out[has, k] = codes[middle[has] + first + step * k]
+        return out
+
+    after = Tree(paths(1, 0, sizes - anchors, window))
+    before = Tree(paths(-1, -1, anchors, window - anchor_words(window)))
+    pieces, starts = [], []
+    for back in range(window - anchor_words(window) + 1):
+        at = np.flatnonzero((anchors >= back) & (anchors - back <= sizes - window))
+        if len(at):
+            node = after.nodes(window - back)[at] * (len(sizes) + 1) + before.nodes(back)[at]
+            at = at[ids[at] > first_owners(node, ids[at])]
+            pieces.append(at)
+            starts.append(anchors[at] - back)
+    return np.concatenate(pieces), np.concatenate(starts)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -60,54 +173,74 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     and end.  Texts without such runs have no row.
     """
     texts = B.raw_texts(docs)
-    first_group, n_groups = prefix_groups(texts)
+    groups = prefix_groups(texts, window)
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Blocks of suffixes by group.  What the same block shows to be a repeat is marked at once."""
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Runs of words around anchors, by group.  Windows that the same block shows to be repeats are marked at once."""
         for number, (ids, raws) in enumerate(B.blocks(batches)):
             hashes, sizes = B.word_hashes(raws)
             at = B.inside(sizes, window)
             if not len(at):
                 continue
+            words = b" ".join(raws).split()
             marks = B.text_marks(raws)
-            owner = np.repeat(np.arange(len(ids)), sizes)[at]
-            start = at - (np.cumsum(sizes) - sizes)[owner]
+            owner = np.repeat(np.arange(len(ids)), sizes)
+            offset = np.cumsum(sizes) - sizes
             node = B.run_hashes(hashes, window)[at]
-            earliest = first_owners(node, ids[owner])
-            known = ids[owner] > earliest
-            kind = (hashes[at] % np.uint64(FIRST_WORDS)).astype("i8")
-            group = first_group[kind] + ((node >> np.uint64(40)) % n_groups[kind].astype("u8")).astype("i8")
-            order = np.argsort(np.where(known, -1, group), kind="stable")
-            group = np.where(known, -1, group)[order]
-            cuts = np.flatnonzero(np.diff(group, prepend=-2, append=-2))
+            known = ids[owner[at]] > first_owners(node, ids[owner[at]])
             block = TaskContext.get().partitionId() << 24 | number
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                own = order[a:b]
-                heads = np.flatnonzero(np.diff(owner[own], prepend=-1))
-                nodes = node[own].view("u1").reshape(-1, 8)[:, :NODE_BYTES].tobytes() if group[a] >= 0 else b""
-                yield pd.DataFrame({
-                    "group": [int(group[a]) if group[a] >= 0 else block % (int(first_group[-1]) + 1)], "block": [block],
-                    "nodes": [nodes], "ids": [np.diff(ids[owner[own[heads]]], prepend=0).tobytes()],
-                    "marks": [marks[owner[own[heads]]].tobytes()],
-                    "counts": [B.pack(np.diff(heads, append=len(own)))], "starts": [B.pack(start[own])]})
+
+            def row(group: int, starts: np.ndarray, **more: bytes) -> pd.DataFrame:
+                own = owner[starts]
+                heads = np.flatnonzero(np.diff(own, prepend=-1))
+                return pd.DataFrame({
+                    "group": [group], "block": [block], "ids": [np.diff(ids[own[heads]], prepend=0).tobytes()],
+                    "marks": [marks[own[heads]].tobytes()], "counts": [B.pack(np.diff(heads, append=len(own)))],
+                    "starts": [B.pack(starts - offset[own])], **{k: [v] for k, v in more.items()}})
+
+            if known.any():
+                yield row(block % groups.total, at[known], sizes=b"", anchors=b"", words=b"")
+            at, node = at[~known], node[~known]
+            anchor, prefixes = anchored(hashes, at, window)
+            group = window_groups(groups, prefixes, node)
+            heads = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(anchor, prepend=-1) != 0)
+                                   | (np.diff(group, prepend=-1) != 0))
+            start, end = at[heads], at[np.append(heads[1:], len(at)) - 1] + window if len(at) else at
+            group, anchor = group[heads], anchor[heads] - start
+            order = np.argsort(group, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else ():
+                text = b" ".join(chain.from_iterable(words[a:b] for a, b in zip(start[own].tolist(), end[own].tolist())))
+                yield row(int(group[own[0]]), start[own], sizes=B.pack(end[own] - start[own]), anchors=B.pack(anchor[own]),
+                          words=zstandard.compress(text))
 
     def subtree(rows: pd.DataFrame) -> pd.DataFrame:
-        """The repeats among the suffixes of one group, by block."""
+        """The repeats among the pieces of one group, by block."""
+        found = []
+
+        def add(block: int, ids: np.ndarray, marks: np.ndarray, starts: np.ndarray) -> None:
+            found.append((block, ids.tobytes(), marks.tobytes(), B.pack(starts)))
+
         ids = [np.repeat(np.cumsum(np.frombuffer(i, dtype="i8")), B.unpack(c)) for i, c in zip(rows["ids"], rows["counts"])]
         marks = [np.repeat(np.frombuffer(m, dtype="i8"), B.unpack(c)) for m, c in zip(rows["marks"], rows["counts"])]
         starts = [B.unpack(s) for s in rows["starts"]]
-        open_ = [k for k, nodes in enumerate(rows["nodes"]) if nodes]
-        again = [np.ones(len(i), dtype=bool) for i in ids]
-        if open_:
-            raw = np.frombuffer(b"".join(rows["nodes"].iloc[k] for k in open_), dtype="u1").reshape(-1, NODE_BYTES)
-            node = np.zeros((len(raw), 8), dtype="u1")
-            node[:, :NODE_BYTES] = raw
-            all_ids = np.concatenate([ids[k] for k in open_])
-            repeated = all_ids > first_owners(node.view("u8").ravel(), all_ids)
-            for k, part in zip(open_, np.split(repeated, np.cumsum([len(ids[k]) for k in open_])[:-1])):
-                again[k] = part
-        found = [(b, i[r].tobytes(), m[r].tobytes(), B.pack(s[r]))
-                 for b, i, m, s, r in zip(rows["block"], ids, marks, starts, again) if r.any()]
+        blocks = rows["block"].tolist()
+        held = [k for k, text in enumerate(rows["words"]) if text]
+        for k in set(range(len(rows))) - set(held):
+            add(blocks[k], ids[k], marks[k], starts[k])
+        if held:
+            joined = lambda parts: np.concatenate([parts[k] for k in held])
+            sizes, anchors = (np.concatenate([B.unpack(rows[c].iloc[k]) for k in held]).astype("i8") for c in ("sizes", "anchors"))
+            words = np.concatenate([B.word_hashes([zstandard.decompress(rows["words"].iloc[k])])[0] for k in held])
+            ends = np.cumsum([len(ids[k]) for k in held])
+            ids, marks, starts = joined(ids), joined(marks), joined(starts)
+            piece, start = tree_repeats(words, sizes, anchors, ids, window)
+            order = np.argsort(piece, kind="stable")
+            piece, start = piece[order], start[order]
+            cuts = np.searchsorted(piece, ends)
+            for k, a, b in zip(held, np.append(0, cuts[:-1]), cuts):
+                if b > a:
+                    own = piece[a:b]
+                    add(blocks[k], ids[own], marks[own], starts[own] + start[a:b])
         return pd.DataFrame(found, columns=["block", "ids", "marks", "starts"])
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
@@ -119,8 +252,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pd.DataFrame({"doc": ids[heads], "mark": marks[heads], "spans": [B.cover(s, window).tobytes()
                                                           for s in np.split(starts, heads[1:])]})
 
-    found = (texts.mapInPandas(suffixes, "group long, block long, nodes binary, ids binary, marks binary, counts binary, "
-                                         "starts binary")
+    found = (texts.mapInPandas(pieces, "group long, block long, ids binary, marks binary, counts binary, starts binary, "
+                                       "sizes binary, anchors binary, words binary")
              .groupBy("group").applyInPandas(subtree, "block long, ids binary, marks binary, starts binary"))
     by_block = found.groupBy("block").applyInPandas(spans, "doc long, mark long, spans binary")
     return by_block.groupBy("doc", "mark").agg(F.array_distinct(F.collect_list("spans")).alias("spans"))
