@@ -6,7 +6,7 @@ possible: a prefix that too many suffixes share is lengthened by the next word,
 in the end by the whole window, so that every group fits in memory.  A group's
 suffixes, and what precedes them, are sorted into trees.  Internal nodes that are
 together as deep as a window are the repeats; adjoining ones in a text make up its
-maximal repeats.  Words are compared by 64-bit hashes.
+maximal repeats.
 
 Documents are compared by id, null last; windows never cross documents.  Rows
 that share an id, or have none, are not compared with each other, and each loses
@@ -15,8 +15,9 @@ only what its own text repeats.  Null texts and texts without words lose nothing
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +52,7 @@ class Groups(NamedTuple):
 
 def anchor_words(window: int) -> int:
     """Words that follow an anchor in every window: the longest prefix that can choose a group."""
-    return max(window // 3, 1)
+    return max(window // 4, 1)
 
 
 def anchored(hashes: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -74,7 +75,7 @@ def prefix_groups(texts: DataFrame, window: int = WINDOW, most: int = GROUP_WIND
     """Deal the suffixes at anchors into groups by the shortest prefix that few enough of them share."""
     lengths = anchor_words(window)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((lengths, CLASSES), dtype="i8")
         for _, raws in B.blocks(batches):
             hashes, sizes = B.word_hashes(raws)
@@ -85,7 +86,7 @@ def prefix_groups(texts: DataFrame, window: int = WINDOW, most: int = GROUP_WIND
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"kind": seen, "n": total.ravel()[seen]})
 
-    rows = texts.mapInPandas(count, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).collect()
+    rows = texts.mapInPandas(tally, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).collect()
     sizes = np.zeros(lengths * CLASSES, dtype="i8")
     for row in rows:
         sizes[row["kind"]] = row["n"]
@@ -135,15 +136,15 @@ class Tree:
         return out
 
 
-def tree_repeats(words: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, ids: np.ndarray,
+def tree_repeats(codes: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, ids: np.ndarray,
                  window: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows that also stand in a text with a smaller id: the piece of each, and its start in the piece.
 
-    Pieces are runs of words around an anchor, one after another in ``words``.  One
+    Pieces are runs of words around an anchor, one after another in ``codes``, where
+    equal words have equal numbers.  One
     tree holds what follows the anchors, another what precedes them, read backwards.
     Pieces below one node in each, ``window`` words deep together, repeat each other.
     """
-    codes = pd.factorize(words)[0].astype("i4")
     middle = np.cumsum(sizes) - sizes + anchors
 
     def paths(step: int, first: int, lengths: np.ndarray, width: int) -> np.ndarray:
@@ -183,23 +184,24 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if not len(at):
                 continue
             words = b" ".join(raws).split()
-            marks = B.text_marks(raws)
             owner = np.repeat(np.arange(len(ids)), sizes)
             offset = np.cumsum(sizes) - sizes
             node = B.run_hashes(hashes, window)[at]
             known = ids[owner[at]] > first_owners(node, ids[owner[at]])
             block = TaskContext.get().partitionId() << 24 | number
 
-            def row(group: int, starts: np.ndarray, **more: bytes) -> pd.DataFrame:
+            def row(group: int, starts: np.ndarray, ids: np.ndarray, **more: bytes) -> pd.DataFrame:
                 own = owner[starts]
                 heads = np.flatnonzero(np.diff(own, prepend=-1))
                 return pd.DataFrame({
-                    "group": [group], "block": [block], "ids": [np.diff(ids[own[heads]], prepend=0).tobytes()],
-                    "marks": [marks[own[heads]].tobytes()], "counts": [B.pack(np.diff(heads, append=len(own)))],
-                    "starts": [B.pack(starts - offset[own])], **{k: [v] for k, v in more.items()}})
-
-            if known.any():
-                yield row(block % groups.total, at[known], sizes=b"", anchors=b"", words=b"")
+                    "group": [group], "block": [block], "owners": [B.pack(own[heads])],
+                    "counts": [B.pack(np.diff(heads, append=len(own)))], "starts": [B.pack(starts - offset[own])],
+                    "ids": [np.diff(ids if group < 0 else ids[own[heads]], prepend=0).tobytes()],
+                    **{k: [v] for k, v in more.items()}})
+
+            # one row of each block lists its texts, and passes the tree by
+            listed = row(-1, at[known], ids, marks=B.text_marks(raws).tobytes(), sizes=b"", anchors=b"", words=b"")
+            yield listed.assign(group=block % groups.total)
             at, node = at[~known], node[~known]
             anchor, prefixes = anchored(hashes, at, window)
             group = window_groups(groups, prefixes, node)
@@ -210,55 +212,61 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             order = np.argsort(group, kind="stable")
             for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else ():
                 text = b" ".join(chain.from_iterable(words[a:b] for a, b in zip(start[own].tolist(), end[own].tolist())))
-                yield row(int(group[own[0]]), start[own], sizes=B.pack(end[own] - start[own]), anchors=B.pack(anchor[own]),
-                          words=zstandard.compress(text))
+                yield row(int(group[own[0]]), start[own], ids, marks=b"", sizes=B.pack(end[own] - start[own]),
+                          anchors=B.pack(anchor[own]), words=zstandard.compress(text))
 
     def subtree(rows: pd.DataFrame) -> pd.DataFrame:
         """The repeats among the pieces of one group, by block."""
-        found = []
-
-        def add(block: int, ids: np.ndarray, marks: np.ndarray, starts: np.ndarray) -> None:
-            found.append((block, ids.tobytes(), marks.tobytes(), B.pack(starts)))
-
-        ids = [np.repeat(np.cumsum(np.frombuffer(i, dtype="i8")), B.unpack(c)) for i, c in zip(rows["ids"], rows["counts"])]
-        marks = [np.repeat(np.frombuffer(m, dtype="i8"), B.unpack(c)) for m, c in zip(rows["marks"], rows["counts"])]
-        starts = [B.unpack(s) for s in rows["starts"]]
-        blocks = rows["block"].tolist()
-        held = [k for k, text in enumerate(rows["words"]) if text]
-        for k in set(range(len(rows))) - set(held):
-            add(blocks[k], ids[k], marks[k], starts[k])
-        if held:
-            joined = lambda parts: np.concatenate([parts[k] for k in held])
-            sizes, anchors = (np.concatenate([B.unpack(rows[c].iloc[k]) for k in held]).astype("i8") for c in ("sizes", "anchors"))
-            words = np.concatenate([B.word_hashes([zstandard.decompress(rows["words"].iloc[k])])[0] for k in held])
-            ends = np.cumsum([len(ids[k]) for k in held])
-            ids, marks, starts = joined(ids), joined(marks), joined(starts)
+        listed = rows["marks"].str.len() > 0
+        found = [rows[listed][["block", "ids", "marks", "owners", "counts", "starts"]]]
+        rows = rows[~listed]
+        if len(rows):
+            codes = defaultdict(count().__next__)
+            words = np.concatenate([coded(codes, text) for text in rows["words"]])
+            counts = [B.unpack(c) for c in rows["counts"]]
+            ids = np.concatenate([np.repeat(np.cumsum(np.frombuffer(i, dtype="i8")), c) for i, c in zip(rows["ids"], counts)])
+            owners = np.concatenate([np.repeat(B.unpack(o), c) for o, c in zip(rows["owners"], counts)])
+            starts, sizes, anchors = (np.concatenate([B.unpack(v) for v in rows[c]]).astype("i8")
+                                      for c in ("starts", "sizes", "anchors"))
             piece, start = tree_repeats(words, sizes, anchors, ids, window)
             order = np.argsort(piece, kind="stable")
             piece, start = piece[order], start[order]
-            cuts = np.searchsorted(piece, ends)
-            for k, a, b in zip(held, np.append(0, cuts[:-1]), cuts):
+            cuts = np.searchsorted(piece, np.cumsum([c.sum() for c in counts]))
+            for block, a, b in zip(rows["block"], np.append(0, cuts[:-1]), cuts):
                 if b > a:
-                    own = piece[a:b]
-                    add(blocks[k], ids[own], marks[own], starts[own] + start[a:b])
-        return pd.DataFrame(found, columns=["block", "ids", "marks", "starts"])
+                    own = owners[piece[a:b]]
+                    heads = np.flatnonzero(np.diff(own.astype("i8"), prepend=-1))
+                    found.append(pd.DataFrame({
+                        "block": [block], "ids": [b""], "marks": [b""], "owners": [B.pack(own[heads])],
+                        "counts": [B.pack(np.diff(heads, append=len(own)))],
+                        "starts": [B.pack(starts[piece[a:b]] + start[a:b])]}))
+        return pd.concat(found)
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, marks = (np.concatenate([np.frombuffer(i, dtype="i8") for i in rows[c]]) for c in ("ids", "marks"))
+        listed = rows[rows["marks"].str.len() > 0].iloc[0]
+        ids, marks = np.cumsum(np.frombuffer(listed["ids"], dtype="i8")), np.frombuffer(listed["marks"], dtype="i8")
+        owners = np.concatenate([np.repeat(B.unpack(o), B.unpack(c)) for o, c in zip(rows["owners"], rows["counts"])])
         starts = np.concatenate([B.unpack(s) for s in rows["starts"]])
-        order = np.lexsort((starts, marks, ids))
-        ids, marks, starts = ids[order], marks[order], starts[order]
-        heads = np.flatnonzero((np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(marks, prepend=~marks[:1]) != 0))
-        return pd.DataFrame({"doc": ids[heads], "mark": marks[heads], "spans": [B.cover(s, window).tobytes()
-                                                          for s in np.split(starts, heads[1:])]})
-
-    found = (texts.mapInPandas(pieces, "group long, block long, ids binary, marks binary, counts binary, starts binary, "
-                                       "sizes binary, anchors binary, words binary")
-             .groupBy("group").applyInPandas(subtree, "block long, ids binary, marks binary, starts binary"))
+        order = np.lexsort((starts, owners))
+        owners, starts = owners[order].astype("i8"), starts[order]
+        heads = np.flatnonzero(np.diff(owners, prepend=-1))
+        runs = [B.cover(s, window).tobytes() for s in np.split(starts, heads[1:])] if len(heads) else []
+        return pd.DataFrame({"doc": ids[owners[heads]], "mark": marks[owners[heads]], "spans": runs})
+
+    found = (texts.mapInPandas(pieces, "group long, block long, owners binary, counts binary, starts binary, ids binary, "
+                                       "marks binary, sizes binary, anchors binary, words binary")
+             .groupBy("group").applyInPandas(subtree, "block long, ids binary, marks binary, owners binary, counts binary, "
+                                                      "starts binary"))
     by_block = found.groupBy("block").applyInPandas(spans, "doc long, mark long, spans binary")
     return by_block.groupBy("doc", "mark").agg(F.array_distinct(F.collect_list("spans")).alias("spans"))
 
 
+def coded(codes: defaultdict[bytes, int], text: bytes) -> np.ndarray:
+    """The numbers that ``codes`` gives to the words of a compressed text."""
+    words = zstandard.decompress(text).split()
+    return np.fromiter(map(codes.__getitem__, words), dtype="i4", count=len(words))
+
+
 def first_owners(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each suffix, the smallest document id below its node."""
     order = np.argsort(nodes, kind="stable")
