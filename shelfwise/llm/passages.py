@@ -6,7 +6,7 @@ possible: a prefix that too many suffixes share is lengthened by the next word,
 in the end by the whole window, so that every group fits in memory.  A group's
 suffixes, and what precedes them, are sorted into trees.  Internal nodes that are
 together as deep as a window are the repeats; adjoining ones in a text make up its
-maximal repeats.
+maximal repeats.  Words are compared by 64-bit hashes.
 
 Documents are compared by id, null last; windows never cross documents.  Rows
 that share an id, or have none, are not compared with each other, and each loses
@@ -15,9 +15,8 @@ only what its own text repeats.  Null texts and texts without words lose nothing
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -124,7 +123,15 @@ class Tree:
     """A suffix tree as its leaves in order and the depth at which each parts from the one before."""
 
     def __init__(self, paths: np.ndarray):
-        self.order = np.lexsort(paths.T[::-1]) if paths.shape[1] else np.arange(len(paths))
+        # several words are packed into each key to sort by
+        bits = max(int(paths.max(initial=0) + 1).bit_length(), 1)
+        keys = []
+        for first in range(0, paths.shape[1], 63 // bits):
+            key = np.zeros(len(paths), dtype="i8")
+            for word in paths.T[first:first + 63 // bits]:
+                key = key << bits | (word + 1)
+            keys.append(key)
+        self.order = np.lexsort(keys[::-1]) if keys else np.arange(len(paths))
         same = paths[self.order[1:]] == paths[self.order[:-1]]
         ends = np.zeros((len(same), 1), dtype=bool)
         self.common = np.concatenate([[-1], np.hstack([same, ends]).argmin(axis=1)])
@@ -221,14 +228,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         found = [rows[listed][["block", "ids", "marks", "owners", "counts", "starts"]]]
         rows = rows[~listed]
         if len(rows):
-            codes = defaultdict(count().__next__)
-            words = np.concatenate([coded(codes, text) for text in rows["words"]])
+            words = np.concatenate([B.word_hashes([zstandard.decompress(text)])[0] for text in rows["words"]])
+            codes = pd.factorize(words)[0].astype("i4")
             counts = [B.unpack(c) for c in rows["counts"]]
             ids = np.concatenate([np.repeat(np.cumsum(np.frombuffer(i, dtype="i8")), c) for i, c in zip(rows["ids"], counts)])
             owners = np.concatenate([np.repeat(B.unpack(o), c) for o, c in zip(rows["owners"], counts)])
             starts, sizes, anchors = (np.concatenate([B.unpack(v) for v in rows[c]]).astype("i8")
                                       for c in ("starts", "sizes", "anchors"))
-            piece, start = tree_repeats(words, sizes, anchors, ids, window)
+            piece, start = tree_repeats(codes, sizes, anchors, ids, window)
             order = np.argsort(piece, kind="stable")
             piece, start = piece[order], start[order]
             cuts = np.searchsorted(piece, np.cumsum([c.sum() for c in counts]))
@@ -261,12 +268,6 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return by_block.groupBy("doc", "mark").agg(F.array_distinct(F.collect_list("spans")).alias("spans"))
 
 
-def coded(codes: defaultdict[bytes, int], text: bytes) -> np.ndarray:
-    """The numbers that ``codes`` gives to the words of a compressed text."""
-    words = zstandard.decompress(text).split()
-    return np.fromiter(map(codes.__getitem__, words), dtype="i4", count=len(words))
-
-
 def first_owners(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each suffix, the smallest document id below its node."""
     order = np.argsort(nodes, kind="stable")
