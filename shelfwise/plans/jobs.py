@@ -19,12 +19,13 @@ from shelfwise.operators import lifetime_value as lv
 from shelfwise.operators import pricing
 from shelfwise.operators import profiles as pr
 from shelfwise.operators import recommend as rc
+from shelfwise.operators import repeat_shoppers
 from shelfwise.operators import segments as sg
 from shelfwise.plans import baskets, lifetime_value, price_bands, recommend
 from shelfwise.session import build_session, cut_lineage
 from shelfwise.sources import files, history, jdbc, models
-from shelfwise.sources.tables import load_table
-from shelfwise.streaming import trending
+from shelfwise.sources.tables import load_table, published
+from shelfwise.streaming import trending, visit_sessions
 from shelfwise.streaming.range_requests import write_messages
 
 ASSOC_COLUMNS = ("PRODUCT_ID", "PRODUCT_ID_TO", "PRODUCT_ASSOC_TYPE_ID", "FROM_DATE", "THRU_DATE", "LAST_UPDATED_STAMP",
@@ -75,6 +76,22 @@ def trending_job(spark: SparkSession, hits_folder: str, out: str) -> None:
                                    {"processingTime": "1 minute"}).awaitTermination()
 
 
+def visit_session_job(spark: SparkSession, hits_folder: str, out: str) -> None:
+    """Read the hit files that landed in a folder since the last run and write the sessions of all visits anew."""
+    hits = spark.readStream.schema(trending.HIT_SCHEMA).parquet(hits_folder)
+    visit_sessions.start_session_stream(hits, f"{out}/half_hours", f"{out}/checkpoint").awaitTermination()
+    log = published(spark, f"{out}/half_hours", visit_sessions.LOG_SCHEMA)
+    visit_sessions.join_half_hours(visit_sessions.current_half_hours(log)).write.mode("overwrite").parquet(f"{out}/sessions")
+
+
+def repeat_shopper_job(spark: SparkSession, tables: str, out: str) -> None:
+    """Write how likely each shopper is to come back, and the error beside those of two simple predictions."""
+    offers = load_table(spark, tables, "offer_history")
+    predictions = cut_lineage(repeat_shoppers.predict_return(offers))
+    predictions.write.mode("overwrite").parquet(f"{out}/predictions")
+    repeat_shoppers.prediction_errors(offers, predictions).write.mode("overwrite").parquet(f"{out}/errors")
+
+
 def clv_history_job(spark: SparkSession, tables: str, out: str) -> None:
     """Write the value model's training history as CSV, for ``clv_job`` to read."""
     history = lifetime_value.clv_history_build(spark, tables)
@@ -184,6 +201,8 @@ JOBS = {
     "product_assoc": lambda s, a: product_assoc_job(s, a.tables, a.out, a.as_of, a.previous),
     "named_baskets": lambda s, a: named_basket_job(s, a.tables, a.out),
     "trending": lambda s, a: trending_job(s, a.tables, a.out),
+    "visit_sessions": lambda s, a: visit_session_job(s, a.tables, a.out),
+    "repeat_shoppers": lambda s, a: repeat_shopper_job(s, a.tables, a.out),
     "clv_history": lambda s, a: clv_history_job(s, a.tables, a.out),
     "rating_selection": lambda s, a: rating_selection_job(s, a.tables, a.out),
     "price_range": lambda s, a: price_range_job(
@@ -202,7 +221,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder holding the store's Parquet tables, or the JDBC "
                         "address of a database; for clv and shopper_segments the CSV file of their history, for "
-                        "named_baskets a folder of CSV files, for trending the folder where hit files land; ratings, "
+                        "named_baskets a folder of CSV files, for trending and visit_sessions the folder where hit files land; ratings, "
                         "rating_selection and purchases also take text files")
     parser.add_argument("--out", required=True, help="output folder (or k history folder)")
     parser.add_argument("--run-id", default=dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import profiles as pr
 from shelfwise.session import scratch_path
 from shelfwise.sources.tables import load_table, published, stream_table
-from shelfwise.streaming import trending
+from shelfwise.streaming import trending, visit_sessions
 
 
 def _visits(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,6 +69,16 @@ def trending_products_stream(spark: SparkSession, tables: str) -> DataFrame:
     return ranking.select("day", "rank", "product_id", "visits")
 
 
+def visit_session_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Follow the hits as a stream until all are read; the sessions of each visit."""
+    base = scratch_path(spark, "sessions")
+    query = visit_sessions.start_session_stream(stream_table(spark, tables, "server_hit", trending.HIT_SCHEMA),
+                                                f"{base}/half_hours", f"{base}/checkpoint")
+    query.awaitTermination()
+    log = published(spark, f"{base}/half_hours", visit_sessions.LOG_SCHEMA)
+    return visit_sessions.join_half_hours(visit_sessions.current_half_hours(log))
+
+
 # Reference SQL (DuckDB, tables as views under their own names) for the jobs above.
 
 STORE_VISITS_SQL = """
@@ -135,3 +145,17 @@ SELECT day, CAST(place AS INTEGER) AS rank, product_id, visits FROM (
     FROM server_hit WHERE visit_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2))
 WHERE place <= 10
 """
+
+VISIT_SESSIONS_SQL = """
+WITH hits AS (SELECT DISTINCT * FROM server_hit WHERE visit_id IS NOT NULL),
+gaps AS (
+  SELECT visit_id, hit_start_date_time AS time, product_id,
+         hit_start_date_time - lag(hit_start_date_time) OVER (PARTITION BY visit_id ORDER BY hit_start_date_time) AS idle
+  FROM hits),
+numbered AS (
+  SELECT *, sum(CASE WHEN idle < INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+            OVER (PARTITION BY visit_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps)
+SELECT visit_id, min(time) AS session_start, max(time) AS session_end, count(*) AS hits, count(DISTINCT product_id) AS products
+FROM numbered GROUP BY visit_id, session
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import repeat_shoppers
 from shelfwise.operators import segments as sg
 from shelfwise.sources.tables import load_table
 
@@ -52,6 +53,17 @@ def shopper_segment_sizes(spark: SparkSession, tables: str) -> DataFrame:
     return sg.segment_sizes(sg.segment_shoppers(_history(spark, tables))[1])
 
 
+def repeat_shopper_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each shopper who got an offer is to buy again."""
+    return repeat_shoppers.predict_return(_history(spark, tables))
+
+
+def repeat_shopper_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """The error of those predictions beside two simple ones: the overall mean and each offer's."""
+    history = _history(spark, tables)
+    return repeat_shoppers.prediction_errors(history, repeat_shoppers.predict_return(history))
+
+
 # Reference SQL (DuckDB) for the date index.
 OFFER_DATE_INDEX_SQL = """
 SELECT label, shoppers, CAST(row_number() OVER (ORDER BY shoppers DESC, label) - 1 AS INTEGER) AS date_rank
