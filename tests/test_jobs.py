@@ -107,7 +107,8 @@ def test_jobs_read_text_and_csv_files(spark, scratch):
     jobs.rating_selection_job(spark, f"{scratch}/ratings.dat", f"{scratch}/selection")
     errors = spark.read.parquet(f"{scratch}/selection/errors").collect()
     assert len(errors) == 9 and sum(r.chosen for r in errors) == 1
-    assert len({(r.scored_rows, r.baseline_rmse) for r in errors}) == 1 and errors[0].scored_rows == len(lines)
+    # the last digits depend on the order in which tasks finish
+    assert len({(r.scored_rows, round(r.baseline_rmse, 9)) for r in errors}) == 1 and errors[0].scored_rows == len(lines)
     assert min(errors, key=lambda r: r.rmse).chosen
     spark.createDataFrame([("1", "x"), ("1", "y"), ("2", "z"), ("2", "y")], "order_id string, product_id string").write.csv(
         f"{scratch}/order_item.csv", header=True)
