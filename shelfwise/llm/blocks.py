@@ -6,18 +6,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from shelfwise.session import scratch_path
 
 BLOCK_BYTES = 6_000_000
+BATCH_TEXTS = 1000
 # Stands for a null document id: after all others.
 NULL_ID = np.iinfo("i8").max
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches that stay small however long they are: each is held several times."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a table in the shared folder and read back, which cuts its lineage."""
     path = scratch_path(df.sparkSession, name)
@@ -119,6 +125,17 @@ def unpack(raw: bytes) -> np.ndarray:
     return low | high << np.uint32(16)
 
 
+def low_bytes(values: np.ndarray, n: int) -> bytes:
+    """The ``n`` lowest bytes of 64-bit values: all highest ones first, then the next."""
+    return np.ascontiguousarray(values).view("u1").reshape(-1, 8)[:, n - 1::-1].T.tobytes()
+
+
+def from_low_bytes(raw: bytes, n: int) -> np.ndarray:
+    out = np.zeros((len(raw) // n, 8), dtype="u1")
+    out[:, n - 1::-1] = np.frombuffer(raw, dtype="u1").reshape(n, -1).T
+    return out.view("u8").ravel()
+
+
 def cover(starts: np.ndarray, length: int) -> np.ndarray:
     """Runs ``(start, end)`` covered by windows of ``length`` at sorted ``starts``."""
     if not len(starts):

@@ -27,7 +27,7 @@ from shelfwise.llm.pieces import PieceEncoder, in_batches
 # How byte-level vocabularies of this family cut a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SHORT = 48
-# Encoder and decoder run side by side, so the encoder remembers fewer pieces than it could alone.
+# Fewer than other encoders keep, as the vocabulary itself is held in tables here.
 KNOWN_PIECES = 200_000
 NEVER = np.int32(2**31 - 1)
 
@@ -183,6 +183,17 @@ def encode(text: Column, spec: str) -> Column:
     return ids(F.coalesce(text, F.lit("")))
 
 
+def round_trip(text: Column, spec: str) -> Column:
+    """``ids`` of ``encode`` and the text ``decoded`` from them, in one pass that loads the vocabulary once."""
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, pairs = _encoder(spec), _pairs(spec)
+        for texts in batches:
+            ids = [x for part in in_batches(texts, 500_000) for x in encoder(part)]
+            yield pd.DataFrame({"ids": ids, "decoded": [pairs.decode(x) for x in ids]}, dtype="object")
+    return both(F.coalesce(text, F.lit("")))
+
+
 def decode(ids: Column, spec: str) -> Column:
     """Text of a column of token ids; null ids give an empty text."""
     @F.pandas_udf("string")

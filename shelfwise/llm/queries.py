@@ -69,9 +69,9 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text."""
-    spec = tokenizer_spec()
-    ids = load_table(spark, tables, "documents").select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
-    decoded = ids.select("doc_id", "ids", bpe.decode(F.col("ids"), spec).alias("decoded"))
+    blocks.small_batches(spark)
+    both = bpe.round_trip(F.col("text"), tokenizer_spec()).alias("_both")
+    decoded = load_table(spark, tables, "documents").select("doc_id", both).select("doc_id", "_both.*")
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
