@@ -44,6 +44,11 @@ SPARE = 2
 SECTION = 24
 ALLOWED = np.uint64(31)
 SKETCH_BITS = 128
+# Texts that are signed together, in bytes.
+SIGNED_BYTES = 2_000_000
+# Bytes of a signature and of a node's name that are shuffled.  Chance agreements only add candidates.
+SIGN_BYTES, NAME_BYTES = 4, 5
+NAME = (1 << 8 * NAME_BYTES) - 1
 # Sets with one signature whose sketches are compared; more are tied together at once, for the exact count to part.
 COMPARED = 20_000
 
@@ -80,7 +85,8 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         sums = B.mixed(low + B.mixed(high + np.arange(cells, dtype="u8"))).reshape(shape)
         full = (np.bincount(cell, minlength=cells) > 0).reshape(shape)
         # with at most ``SPARE`` empty parts, a section agrees with any similar one on a part that isn't empty
-        full[(~full).sum(axis=1) > SPARE] = True
+        empty = (~full).sum(axis=1)
+        full[empty > SPARE] = True
         bit = cell // shape[1] * SKETCH_BITS + (content % np.uint64(SKETCH_BITS)).astype("i8")
         odd = np.bincount(bit, minlength=sections * SKETCH_BITS) % 2
         sketch = np.packbits(odd.astype("u1")).view("u8").reshape(sections, 2)
@@ -89,6 +95,9 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             signs = B.mixed(sums[0, a] * B.MIX + sums[0, b])[full[0, a] | full[0, b]]
             section = np.zeros(len(signs), dtype="i8")
         else:
+            # the first parts are spare themselves where none or few are empty
+            for part in range(SPARE):
+                full[:, part] &= empty + part >= SPARE
             signs, section = sums[full], np.nonzero(full)[0]
         signs = B.mixed(signs + np.uint64(band)) & ~ALLOWED | np.uint64(k)
         out.append(np.column_stack([signs, sketch[section]]))
@@ -144,48 +153,60 @@ def node_of(shingles: np.ndarray) -> int:
     return int(B.mixed(B.mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0] >> np.uint64(1))
 
 
+def packed(entries: np.ndarray, names: np.ndarray) -> bytes:
+    """Signatures, sketches and names of nodes; in order, as the first bytes of sorted signatures compress well."""
+    order = np.argsort(entries[:, 0] & np.uint64(256**SIGN_BYTES - 1))
+    return (B.low_bytes(entries[order, 0], SIGN_BYTES) + B.low_bytes(names[order], NAME_BYTES)
+            + entries[order, 1:].tobytes())
+
+
+def unpacked(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n = len(raw) // (SIGN_BYTES + NAME_BYTES + SKETCH_BITS // 8)
+    a, b = n * SIGN_BYTES, n * (SIGN_BYTES + NAME_BYTES)
+    sketches = np.frombuffer(raw, dtype="u8", offset=b).reshape(n, -1) if n else np.empty((0, SKETCH_BITS // 64), "u8")
+    return np.column_stack([B.from_low_bytes(raw[:a], SIGN_BYTES), sketches]), B.from_low_bytes(raw[a:b], NAME_BYTES).view("i8")
+
+
 def candidates(docs: DataFrame, length: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``doc, size, node`` of every row, and links ``a, b`` that tie together nodes which may be similar."""
+    """``doc, size, node`` of every row, and links ``a, b`` that tie together nodes which may be similar.
+
+    Links name nodes by the bits of ``NAME`` only.
+    """
     groups = B.shuffle_groups(docs)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, (ids, texts) in enumerate(B.blocks(batches)):
+        for number, (ids, texts) in enumerate(B.blocks(batches, SIGNED_BYTES)):
             sets = list(shingle_sets(texts, length))
             sizes = np.array([len(s) for s in sets])
             nodes = np.array([node_of(s) if len(s) else -1 for s in sets], dtype="i8")
-            yield pd.DataFrame({"group": [int(ids[0] + number) % groups], "nodes": [nodes.tobytes()],
-                                "counts": [B.pack(sizes)], "signs": [ids.tobytes()], "docs": [True]})
+            yield pd.DataFrame({"group": [int(ids[0] + number) % groups], "docs": [ids.tobytes()],
+                                "nodes": [nodes.tobytes()], "counts": [B.pack(sizes)], "signs": [None]})
             once = [i for i in np.unique(nodes, return_index=True)[1].tolist() if nodes[i] >= 0]
             if not once:
                 continue
             signed = [signatures(sets[i], percent) for i in once]
-            owner = np.repeat(np.arange(len(once)), [len(s) for s in signed])
+            names = np.repeat(nodes[once], [len(s) for s in signed])
             signs = np.concatenate(signed)
+            del sets, signed
             group = (B.mixed(signs[:, 0]) % np.uint64(groups)).astype("i8")
             order = np.argsort(group, kind="stable")
-            cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
-            own = nodes[once]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                at = order[a:b]
-                heads = np.flatnonzero(np.diff(owner[at], prepend=-1))
-                yield pd.DataFrame({"group": [int(group[at[0]])], "nodes": [own[owner[at[heads]]].tobytes()],
-                                    "counts": [B.pack(np.diff(heads, append=len(at)))], "signs": [signs[at].tobytes()],
-                                    "docs": [False]})
+            heads = np.flatnonzero(np.diff(group[order], prepend=-1))
+            yield pd.DataFrame({"group": group[order[heads]], "docs": None, "nodes": None, "counts": None,
+                                "signs": [packed(signs[at], names[at]) for at in np.split(order, heads[1:])]})
 
     def tie(rows: pd.DataFrame) -> pd.DataFrame:
         """Ties of nodes with a common signature; rows about documents pass through."""
-        out = [pd.DataFrame({"a": np.frombuffer(r.signs, dtype="i8"), "b": np.frombuffer(r.nodes, dtype="i8"),
-                             "size": B.unpack(r.counts).astype("i8")}) for r in rows[rows["docs"]].itertuples()]
-        signed = rows[~rows["docs"]]
-        if len(signed):
-            entries = np.frombuffer(b"".join(signed["signs"]), dtype="u8").reshape(-1, 3)
-            links = tied(entries, np.concatenate([np.repeat(np.frombuffer(n, dtype="i8"), B.unpack(c))
-                                                  for n, c in zip(signed["nodes"], signed["counts"])]))
+        about = rows["signs"].isna()
+        out = [pd.DataFrame({"a": np.frombuffer(r.docs, dtype="i8"), "b": np.frombuffer(r.nodes, dtype="i8"),
+                             "size": B.unpack(r.counts).astype("i8")}) for r in rows[about].itertuples()]
+        if not about.all():
+            entries, names = zip(*map(unpacked, rows["signs"][~about]))
+            links = tied(np.concatenate(entries), np.concatenate(names))
             out.append(pd.DataFrame({"a": links[:, 0], "b": links[:, 1], "size": -1}))
         return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "size": []}, dtype="i8")
 
     found = B.stored(B.raw_texts(docs).mapInPandas(
-        sign, "group long, nodes binary, counts binary, signs binary, docs boolean")
+        sign, "group long, docs binary, nodes binary, counts binary, signs binary")
         .groupBy("group").applyInPandas(tie, "a long, b long, size long"), "signatures")
     rows = found.where("size >= 0").select(F.col("a").alias("doc"), "size", F.col("b").alias("node"))
     return rows, found.where("size < 0").select("a", "b")
@@ -219,10 +240,11 @@ def similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     their shared shingles are at least ``percent`` hundredths of all of both.
     """
     rows, ties = candidates(docs, length, percent)
-    clusters = components(ties)
+    clusters = components(ties).withColumnRenamed("node", "name")
     sizes = clusters.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     first = rows.where("size > 0").groupBy("node").agg(F.min("doc").alias("doc"))
-    members = B.stored(clusters.join(sizes, "label").join(first, "node").select("doc", "node", "label", "n"), "members")
+    named = first.withColumn("name", F.col("node").bitwiseAND(F.lit(NAME)))
+    members = B.stored(clusters.join(sizes, "label").join(named, "name").select("doc", "node", "label", "n"), "members")
 
     def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

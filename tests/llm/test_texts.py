@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfwise.llm import (blocks, bpe, byte_repeats, jaccard_join, licences, mixing, passages, quality_rules, queries,
                            token_files, toxicity)
 
@@ -254,3 +255,32 @@ def test_signatures_of_long_sets_meet_and_tell_common_passages_apart():
     signed = nodes(*[np.concatenate([passage, fresh(1000)]) for _ in range(30)])
     owners = np.repeat(np.arange(30), [len(s) for s in signed])
     assert len(jaccard_join.tied(np.concatenate(signed), owners)) == 0
+
+
+def test_near_copies_go_without_a_shuffle_of_the_texts(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, text + " end"), (3, "another text"), (None, text), (4, None)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_signatures_take_few_bytes_however_many_groups_they_are_dealt_to():
+    entries = np.random.default_rng(1).integers(0, 2**63, (1, 3)).astype("u8")
+    raw = jaccard_join.packed(entries, np.array([7]))
+    signs, names = jaccard_join.unpacked(raw)
+    assert len(raw) <= 25 and names.tolist() == [7] and (signs[0, 1:] == entries[0, 1:]).all()
+
+
+def test_round_trip_equals_encoding_and_decoding(docs):
+    spec = queries.tokenizer_spec()
+    both = docs.select("doc_id", bpe.round_trip(docs["text"], spec).alias("both")).select("doc_id", "both.*")
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    ids = docs.select("doc_id", bpe.encode(docs["text"], spec).alias("ids"))
+    apart = ids.select("doc_id", "ids", bpe.decode(ids["ids"], spec).alias("decoded"))
+    assert sorted(map(tuple, both.collect()), key=str) == sorted(map(tuple, apart.collect()), key=str)
