@@ -18,7 +18,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -36,11 +36,15 @@ NO_ID = np.iinfo("i8").min
 @lru_cache(maxsize=4)
 def _encoder(spec: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer, by_blanks = Tokenizer.from_str(spec), Tokenizer.from_str(spec)
+    for each in (tokenizer, by_blanks):
+        each.no_truncation()
+        each.no_padding()
+    # a blank stands as Ġ among the bytes
+    by_blanks.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), pre_tokenizers.Split("Ġ", "merged_with_next")])
     specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def encode_all(texts: list[str]) -> list[bytes]:
@@ -51,14 +55,14 @@ def _encoder(spec: str) -> PieceEncoder:
     for token, i in tokenizer.get_vocab().items():
         size[i] = len(token)
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
+    def encode_pieces(pieces: list[str], tokenizer: Tokenizer = tokenizer) -> list[bytes]:
         """Ids of pieces that start with white space and end without, encoded in one string."""
         ids = np.array(tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, dtype="<u4")
         ends = np.cumsum([len(p.encode()) for p in pieces])
         cuts = 4 * (np.searchsorted(np.cumsum(size[ids]), ends) + 1)
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
-    return PieceEncoder(encode_all, specials, encode_pieces)
+    return PieceEncoder(encode_all, specials, encode_pieces, encode_words=partial(encode_pieces, tokenizer=by_blanks))
 
 
 @lru_cache(maxsize=4)
