@@ -16,7 +16,6 @@ only what its own text repeats.  Null texts and texts without words lose nothing
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +32,8 @@ WINDOW = 13
 CLASSES = 16_384
 # Windows that one group may hold.
 GROUP_WINDOWS = 1_000_000
+# Windows of a block that are looked at together: working arrays are several times as large.
+PART_WINDOWS = 100_000
 # Bits of a hash that choose among the groups of a class; the lower ones choose the class.
 PART_SHIFT = np.uint64(40)
 
@@ -70,6 +71,23 @@ def anchored(hashes: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarra
     return anchor, [p[anchor] for p in prefixes]
 
 
+def anchored_parts(hashes: np.ndarray, at: np.ndarray, window: int,
+                   most: int = PART_WINDOWS) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
+    """``anchored`` for up to ``most`` of the ascending ``at`` after another, each time with their slice."""
+    for k in range(0, len(at), most):
+        part = at[k:k + most]
+        anchor, prefixes = anchored(hashes[part[0]:part[-1] + window], part - part[0], window)
+        yield slice(k, k + most), anchor + part[0], prefixes
+
+
+def word_places(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts and ends in its bytes."""
+    codes = np.frombuffer(data, dtype="u1")
+    gap = (codes == 32) | (codes - np.uint8(9) < 5)
+    edges = np.flatnonzero(np.diff(gap, prepend=True, append=True)).astype("i4" if len(data) < 1 << 31 else "i8")
+    return edges[::2], edges[1::2]
+
+
 def prefix_groups(texts: DataFrame, window: int = WINDOW, most: int = GROUP_WINDOWS) -> Groups:
     """Deal the suffixes at anchors into groups by the shortest prefix that few enough of them share."""
     lengths = anchor_words(window)
@@ -79,8 +97,8 @@ def prefix_groups(texts: DataFrame, window: int = WINDOW, most: int = GROUP_WIND
         for _, raws in B.blocks(batches):
             hashes, sizes = B.word_hashes(raws)
             at = B.inside(sizes, window)
-            if len(at):
-                for row, prefix in zip(total, anchored(hashes, at, window)[1]):
+            for _, _, prefixes in anchored_parts(hashes, at, window):
+                for row, prefix in zip(total, prefixes):
                     row += np.bincount((prefix % np.uint64(CLASSES)).astype("i8"), minlength=CLASSES)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"kind": seen, "n": total.ravel()[seen]})
@@ -190,7 +208,6 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             at = B.inside(sizes, window)
             if not len(at):
                 continue
-            words = b" ".join(raws).split()
             owner = np.repeat(np.arange(len(ids)), sizes)
             offset = np.cumsum(sizes) - sizes
             node = B.run_hashes(hashes, window)[at]
@@ -210,15 +227,19 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             listed = row(-1, at[known], ids, marks=B.text_marks(raws).tobytes(), sizes=b"", anchors=b"", words=b"")
             yield listed.assign(group=block % groups.total)
             at, node = at[~known], node[~known]
-            anchor, prefixes = anchored(hashes, at, window)
-            group = window_groups(groups, prefixes, node)
+            anchor, group = np.empty_like(at), np.empty_like(at)
+            for part, anchor[part], prefixes in anchored_parts(hashes, at, window):
+                group[part] = window_groups(groups, prefixes, node[part])
             heads = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(anchor, prepend=-1) != 0)
                                    | (np.diff(group, prepend=-1) != 0))
             start, end = at[heads], at[np.append(heads[1:], len(at)) - 1] + window if len(at) else at
             group, anchor = group[heads], anchor[heads] - start
+            data = b" ".join(raws)
+            first, last = word_places(data)
+            first, last = first[start], last[end - 1]
             order = np.argsort(group, kind="stable")
             for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else ():
-                text = b" ".join(chain.from_iterable(words[a:b] for a, b in zip(start[own].tolist(), end[own].tolist())))
+                text = b" ".join([data[a:b] for a, b in zip(first[own].tolist(), last[own].tolist())])
                 yield row(int(group[own[0]]), start[own], ids, marks=b"", sizes=B.pack(end[own] - start[own]),
                           anchors=B.pack(anchor[own]), words=zstandard.compress(text))
 

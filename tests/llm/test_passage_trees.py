@@ -59,3 +59,20 @@ def test_frequent_prefixes_are_lengthened_and_every_window_has_a_group(spark):
                                    blocks.run_hashes(hashes, passages.WINDOW)[at])
     load = np.bincount(found, minlength=groups.total)
     assert len(load) == groups.total and load.max() < len(at) / 2
+
+
+def test_anchors_found_part_by_part_are_those_of_the_whole_block():
+    hashes = np.random.default_rng(5).integers(0, 1 << 64, 3000, dtype="u8")
+    at = np.flatnonzero(np.arange(3000 - 12) % 7 != 3)
+    anchor, prefixes = passages.anchored(hashes, at, 13)
+    parts = list(passages.anchored_parts(hashes, at, 13, most=100))
+    assert max(len(a) for _, a, _ in parts) == 100
+    assert np.concatenate([a for _, a, _ in parts]).tolist() == anchor.tolist()
+    for length, prefix in enumerate(prefixes):
+        assert np.concatenate([p[length] for _, _, p in parts]).tolist() == prefix.tolist()
+
+
+def test_word_places_are_those_of_split():
+    for text in (b"", b" \t", b"one", b" one\x0b\x0ctwo\r\n  three\x00\x08 \x0e\xc3\xa9 "):
+        first, last = passages.word_places(text)
+        assert [text[a:b] for a, b in zip(first, last)] == text.split()
