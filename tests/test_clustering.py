@@ -157,6 +157,15 @@ def test_sweep_matches_row_by_row_version_for_every_group_and_k(spark):
         assert silhouette == pytest.approx(silhouette_rows(points, labels), abs=1e-9)
 
 
+def test_scores_of_nine_clusters_run_compiled(spark):
+    lines = _lines(spark, {"A": [i * i for i in range(1, 40)]})
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert pricing.silhouette_by_k(lines, ks=(9,)).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+
+
 def test_join_small_broadcasts_only_within_the_size_bound(spark, capsys):
     from shelfwise.session import estimated_row_bytes, join_small
 
