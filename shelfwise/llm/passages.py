@@ -208,10 +208,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             at = B.inside(sizes, window)
             if not len(at):
                 continue
-            owner = np.repeat(np.arange(len(ids)), sizes)
-            offset = np.cumsum(sizes) - sizes
             node = B.run_hashes(hashes, window)[at]
-            known = ids[owner[at]] > first_owners(node, ids[owner[at]])
+            owner = np.repeat(np.arange(len(ids), dtype="i4"), sizes)
+            offset = np.cumsum(sizes) - sizes
+            known = repeats_known(node, owner[at], ids)
             block = TaskContext.get().partitionId() << 24 | number
 
             def row(group: int, starts: np.ndarray, ids: np.ndarray, **more: bytes) -> pd.DataFrame:
@@ -234,6 +234,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                    | (np.diff(group, prepend=-1) != 0))
             start, end = at[heads], at[np.append(heads[1:], len(at)) - 1] + window if len(at) else at
             group, anchor = group[heads], anchor[heads] - start
+            # a block's arrays are several times as large as its texts, which are read again here
+            del hashes, at, node, heads
             data = b" ".join(raws)
             first, last = word_places(data)
             first, last = first[start], last[end - 1]
@@ -289,6 +291,18 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return by_block.groupBy("doc", "mark").agg(F.array_distinct(F.collect_list("spans")).alias("spans"))
 
 
+def repeats_known(nodes: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each suffix shares its node with one of a text with a smaller id; looks at an eighth of the nodes at a time."""
+    out = np.zeros(len(nodes), dtype=bool)
+    eighth = (nodes >> np.uint64(61)).astype("u1")
+    for k in range(8):
+        at = np.flatnonzero(eighth == k)
+        if len(at):
+            own = ids[owners[at]]
+            out[at] = own > first_owners(nodes[at], own)
+    return out
+
+
 def first_owners(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each suffix, the smallest document id below its node."""
     order = np.argsort(nodes, kind="stable")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -72,6 +74,18 @@ def test_anchors_found_part_by_part_are_those_of_the_whole_block():
         assert np.concatenate([p[length] for _, _, p in parts]).tolist() == prefix.tolist()
 
 
+def test_known_repeats_take_little_memory_beside_their_windows():
+    rng = np.random.default_rng(7)
+    nodes = rng.integers(0, 1 << 64, 50_000, dtype="u8")[rng.integers(0, 50_000, 400_000)]
+    owners, ids = np.sort(rng.integers(0, 500, len(nodes))).astype("i4"), rng.permutation(500)
+    tracemalloc.start()
+    known = passages.repeats_known(nodes, owners, ids)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert known.tolist() == (ids[owners] > passages.first_owners(nodes, ids[owners])).tolist()
+    assert 0 < known.sum() < len(known) and most < 2 * nodes.nbytes
+
+
 def test_word_places_are_those_of_split():
     for text in (b"", b" \t", b"one", b" one\x0b\x0ctwo\r\n  three\x00\x08 \x0e\xc3\xa9 "):
         first, last = passages.word_places(text)
