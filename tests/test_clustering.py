@@ -157,6 +157,46 @@ def test_sweep_matches_row_by_row_version_for_every_group_and_k(spark):
         assert silhouette == pytest.approx(silhouette_rows(points, labels), abs=1e-9)
 
 
+def test_sweep_on_a_line_reads_packed_values_and_matches_row_by_row_version(spark):
+    import random
+
+    from shelfwise.operators import line_runs
+
+    rnd = random.Random(9)
+    rows = [(g, rnd.randint(-20, 400) // (1 + i % 2)) for g in ("x", "y") for i in range(300)] + [("flat", 7), ("flat", 7)]
+    values = km.compress(spark.createDataFrame([*rows, (None, 5)], "g string, a long"), ["g"], ["a"]).repartition(3)
+    # a round reads a row for each group and partition, however many values there are
+    assert line_runs.pack(values, ["g"]).count() <= 9 < values.count()
+    found = {}
+    for r in km.kmeans_sweep(values, ["g"], 1, (2, 5, 9), 10).collect():
+        found.setdefault((r.g, r.k), []).append(r)
+    assert set(found) == {(g, k) for g in ("x", "y", "flat") for k in (2, 5, 9)}
+    for (g, k), clusters in found.items():
+        points = [(a,) for name, a in rows if name == g]
+        labels, order, *_ = kmeans_rows(points, k, 10)
+        clusters.sort(key=lambda r: r.cluster)
+        assert [tuple(r.centre) for r in clusters] == order
+        for i, r in enumerate(clusters):
+            members = [p[0] for p, label in zip(points, labels) if label == i]
+            assert (r.weight, r.fmin[0], r.fmax[0]) == (len(members), min(members), max(members))
+            assert r.wss == pytest.approx(sum((a - order[i][0]) ** 2 for a in members))
+        assert sum(r.sil_sum for r in clusters) / len(points) == pytest.approx(silhouette_rows(points, labels), abs=1e-9)
+
+
+def test_intervals_hold_the_values_nearest_to_each_centre():
+    import numpy as np
+
+    from shelfwise.operators.line_runs import intervals
+
+    rnd = np.random.default_rng(2)
+    for _ in range(300):
+        x = np.unique(rnd.integers(-50, 50, rnd.integers(1, 30))).astype("f8")
+        centres = np.unique(rnd.integers(-180, 180, rnd.integers(1, 9)) / 3)
+        nearest = ((x - centres[:, None]) ** 2).argmin(axis=0)
+        used, starts = intervals(x, centres)
+        assert np.repeat(used, np.diff(starts, append=len(x))).tolist() == nearest.tolist()
+
+
 def test_scores_of_nine_clusters_run_compiled(spark):
     lines = _lines(spark, {"A": [i * i for i in range(1, 40)]})
     spark.conf.set("spark.sql.codegen.fallback", "false")
